@@ -21,5 +21,7 @@ def reference_sql(name: str) -> str:
     text = (SQL_DIR / f"{name}.sql").read_text()
     body = "\n".join(line for line in text.splitlines() if not line.startswith("--"))
     if _PREFIX_NAMES.search(body):
-        return (SQL_DIR / "clean_trades.sql").read_text() + "\n" + text
+        # A query with its own WITH list continues the prefix's list.
+        body = re.sub(r"^\s*WITH\s", ", ", body, count=1, flags=re.IGNORECASE)
+        return (SQL_DIR / "clean_trades.sql").read_text() + "\n" + body
     return text
