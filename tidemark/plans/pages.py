@@ -12,7 +12,6 @@ import re
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -21,10 +20,6 @@ from tidemark.functions import html as H
 from tidemark.functions.trades import parse_iso_instant
 from tidemark.sources.tables import read_table
 
-# The page helpers travel with each task, so executors need no installed copy
-# of this package for the HTML stage.
-cloudpickle.register_pickle_by_value(H)
-
 PAGE_COLUMNS = ["url", "page_id", "fetched_at", "status", "content_type", "html"]
 
 
