@@ -36,7 +36,7 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return ("nan",)
-        return ("f", round(v, 6) if abs(v) < 1e12 else float(f"{v:.9g}"))
+        return ("f", v)
     if isinstance(v, (list, tuple)):
         return ("l", tuple(_norm(x) for x in v))
     if isinstance(v, dict):
@@ -45,20 +45,48 @@ def _norm(v):
 
 
 def rows_of_spark(df):
-    return sorted((tuple(_norm(x) for x in r) for r in df.collect()), key=repr)
+    return [tuple(_norm(x) for x in r) for r in df.collect()]
 
 
 def rows_of_duck(con, sql: str):
-    return sorted((tuple(_norm(x) for x in r) for r in con.execute(sql).fetchall()), key=repr)
+    return [tuple(_norm(x) for x in r) for r in con.execute(sql).fetchall()]
+
+
+def _split(v, floats):
+    """The row with every float replaced by a marker; the floats go to `floats` in order."""
+    if isinstance(v, tuple) and len(v) == 2 and v[0] == "f" and isinstance(v[1], float):
+        floats.append(v[1])
+        return ("f",)
+    if isinstance(v, tuple):
+        return tuple(_split(x, floats) for x in v)
+    return v
+
+
+def _grouped(rows):
+    """Rows grouped by everything but their floats; each group holds the sorted float vectors."""
+    groups: dict = {}
+    for r in rows:
+        floats: list = []
+        groups.setdefault(_split(r, floats), []).append(tuple(floats))
+    return {k: sorted(v) for k, v in groups.items()}
+
+
+def _close(a: tuple, b: tuple) -> bool:
+    return len(a) == len(b) and all(math.isclose(x, y, rel_tol=1e-9, abs_tol=1e-9) for x, y in zip(a, b))
 
 
 def assert_same(df, con, sql: str, max_show: int = 5):
-    a = rows_of_spark(df)
-    b = rows_of_duck(con, sql)
-    if a != b:
-        sa, sb = set(a), set(b)
-        only_a = [r for r in a if r not in sb][:max_show]
-        only_b = [r for r in b if r not in sa][:max_show]
+    """Equal as multisets; floats may differ by summation order (relative 1e-9)."""
+    a = _grouped(rows_of_spark(df))
+    b = _grouped(rows_of_duck(con, sql))
+    only_a = [(k, v) for k, v in a.items() if k not in b or len(b[k]) != len(v)
+              or not all(_close(x, y) for x, y in zip(v, b[k]))]
+    only_b = [(k, v) for k, v in b.items() if k not in a or len(a[k]) != len(v)
+              or not all(_close(x, y) for x, y in zip(v, a[k]))]
+    if only_a or only_b:
+        na = sum(len(v) for v in a.values())
+        nb = sum(len(v) for v in b.values())
         raise AssertionError(
-            f"spark {len(a)} rows, duckdb {len(b)} rows\nonly spark: {only_a}\nonly duckdb: {only_b}"
+            f"spark {na} rows, duckdb {nb} rows\nonly spark: {only_a[:max_show]}\n"
+            f"only duckdb: {only_b[:max_show]}"
         )
