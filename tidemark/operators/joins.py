@@ -5,17 +5,23 @@ topic of a record).  Three emit modes:
 
 * running: at each arrival, every side's latest (or first) value so far; a
   symmetric as-of join computed as a prefix "last non-null" per side;
+* complete: as running, but only rows where every side has a value;
 * final: one row per key at end of input with each side's first or last value;
 * product: all combinations of the sides' rows per key (and window), with a
   null side when one side is empty.
+
+`join_window` runs any of these modes within each window of the key.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.operators.scan import DEFAULT_BUCKET_ROWS, Prefix, add_buckets, prefix_aggregate
+from tidemark.operators.windows import WINDOW_COLS
 
 
 def join_running(df: DataFrame, keys: list[str], order: list[str], tag: str, sides: dict[str, str],
@@ -29,6 +35,39 @@ def join_running(df: DataFrame, keys: list[str], order: list[str], tag: str, sid
     return prefix_aggregate(b, keys, order, prefixes, inclusive=True).drop("_bucket")
 
 
+def join_complete(df: DataFrame, keys: list[str], order: list[str], tag: str, sides: dict[str, str],
+                  value: str, bucket_rows: int = DEFAULT_BUCKET_ROWS) -> DataFrame:
+    """`join_running`, keeping only the rows at which every side has had a value."""
+    j = join_running(df, keys, order, tag, sides, value, bucket_rows)
+    present = [F.col(name).isNotNull() for name in sides]
+    cond = present[0]
+    for c in present[1:]:
+        cond = cond & c
+    return j.where(cond)
+
+
+def join_window(df: DataFrame, keys: list[str], order: list[str], tag: str, sides: dict[str, str],
+                value: str, windower: Callable[[DataFrame], DataFrame], emit: str = "final",
+                bucket_rows: int = DEFAULT_BUCKET_ROWS) -> DataFrame:
+    """Join the sides within each window.
+
+    `windower` assigns windows to the tagged union of all sides (for example
+    `lambda d: sessions(d, ["symbol"], "ts", "5m")`), so a session spans rows
+    of every side.  `emit` is 'final' (one row per key and window with each
+    side's first and last value), 'running' or 'complete' (per row, the
+    latest value of each side so far within the window).
+    """
+    w = windower(df)
+    wkeys = [*keys, *WINDOW_COLS]
+    if emit == "final":
+        return join_final(w, wkeys, order, tag, sides, value)
+    if emit == "running":
+        return join_running(w, wkeys, order, tag, sides, value, bucket_rows)
+    if emit == "complete":
+        return join_complete(w, wkeys, order, tag, sides, value, bucket_rows)
+    raise ValueError(f"unknown emit mode {emit!r}")
+
+
 def join_final(df: DataFrame, keys: list[str], order: list[str], tag: str, sides: dict[str, str],
                value: str) -> DataFrame:
     """One row per key: `<side>_first` and `<side>_last` by `order` for each side."""
