@@ -109,3 +109,28 @@ def test_reach_matches_breadth_first_search(spark):
         "https://h.test/": (0, True), "https://h.test/a": (1, True), "https://h.test/b": (1, True),
         "https://h.test/c": (2, True), "https://h.test/d": (3, True),
     }
+
+
+def test_cosine_blocks_match_numpy(spark):
+    import numpy as np
+
+    from tidemark.plans.pages import cosine_blocks
+    from tidemark.plans.retrieval import hashing_model, python_model
+
+    texts = ["kor lum ren", "lum lum lum", "nothing here at all", "", "Kor, kor! ren?", "ren", "kor lum ren"]
+    blocks = spark.createDataFrame([(i // 3, i % 3, t) for i, t in enumerate(texts)],
+                                   "page_id long, position int, text string")
+    for model in (hashing_model(), python_model(lambda s: [[float(len(t)), float(t.count("r")), 0.0] for t in s], 3)):
+        got = {(r["page_id"], r["position"]): r["similarity"]
+               for r in cosine_blocks(blocks, "kor ren", 0.5, model).collect()}
+        vecs = {r["text"]: np.array(r["embedding"], dtype=float)
+                for r in model(spark.createDataFrame([(t,) for t in set(texts) | {"kor ren"}], "text string")).collect()}
+        q = vecs["kor ren"]
+        want = {}
+        for i, t in enumerate(texts):
+            v = vecs[t]
+            den = np.linalg.norm(v) * np.linalg.norm(q)
+            if den > 0 and v @ q / den >= 0.5:
+                want[(i // 3, i % 3)] = v @ q / den
+        assert set(got) == set(want)
+        assert all(abs(got[k] - want[k]) < 1e-6 for k in want)

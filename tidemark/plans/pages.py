@@ -159,6 +159,31 @@ def bm25(blocks: DataFrame, query: str, k1: float = 1.2, b: float = 0.75, min_sc
     return scores.join(blocks, ["page_id", "position"]).select("page_id", "position", "text", "score")
 
 
+def cosine_blocks(blocks: DataFrame, query: str, threshold: float = 0.3, model=None) -> DataFrame:
+    """Blocks whose embedding has cosine similarity at least `threshold` with the query's.
+
+    `model` maps a DataFrame of `text` to `(text, embedding)`, as the corpus
+    embeddings do; the default is the offline hashed-token model.  The query
+    is embedded once by the same model (one row, taken to the driver as a
+    literal); each block's cosine is then a per-row expression, so the job
+    is one pass over the blocks with no join.
+    """
+    from tidemark.plans.retrieval import hashing_model
+
+    model = model or hashing_model()
+    spark = blocks.sparkSession
+    q = model(spark.createDataFrame([(query,)], "text string")).first()["embedding"]
+    qv = F.array(*[F.lit(float(x)) for x in q]).cast("array<double>")
+    qnorm = sum(float(x) * float(x) for x in q) ** 0.5
+    texts = blocks.select("text").distinct()
+    vec = model(texts).select("text", F.col("embedding").cast("array<double>").alias("_e"))
+    dot = F.aggregate(F.zip_with(F.col("_e"), qv, lambda a, b: a * b), F.lit(0.0), lambda acc, x: acc + x)
+    norm = F.sqrt(F.aggregate(F.col("_e"), F.lit(0.0), lambda acc, x: acc + x * x))
+    sims = vec.select("text", F.try_divide(dot, norm * F.lit(qnorm)).alias("similarity"))
+    kept = sims.where(F.col("similarity") >= F.lit(threshold))
+    return blocks.join(kept, "text").select("page_id", "position", "text", "similarity")
+
+
 def glob_regex(glob: str) -> str:
     return "^" + "".join(".*" if ch == "*" else "." if ch == "?" else re.escape(ch) for ch in glob) + "$"
 
@@ -224,6 +249,11 @@ def blocks_bm25(spark: SparkSession, base_dir: str) -> DataFrame:
     return bm25(page_blocks(_pages(spark, base_dir)), "kor lum ren")
 
 
+def blocks_cosine(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Page blocks close in meaning to the crawl's topic keywords (embedding cosine >= 0.3)."""
+    return cosine_blocks(page_blocks(_pages(spark, base_dir)), "kor lum ren", 0.3)
+
+
 def url_filter(spark: SparkSession, base_dir: str) -> DataFrame:
     return allowed_pages(_pages(spark, base_dir), ["wiki.alder.test", "docs.dunmore.test"]).select(
         "page_id", "url", "fetched_at", "status", "content_type", "html")

@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.timewin import window_start
-from tidemark.operators.joins import join_final, join_product, join_running
+from tidemark.operators.joins import join_final, join_product, join_running, join_window
+from tidemark.operators.windows import tumbling
 from tidemark.plans.trades import ORDER, load_trades
 
 VENUES = {"north": "trades.north", "south": "trades.south"}
@@ -48,6 +49,13 @@ def pairs_per_window(trades: DataFrame, size="1s") -> DataFrame:
     return join_product(side("north"), side("south"), ["symbol", "window_start"])
 
 
+def window_ends(trades: DataFrame, size="1m") -> DataFrame:
+    """Per symbol and tumbling window of `size`: each venue's first and last price by arrival."""
+    j = join_window(trades, ["symbol"], ORDER, "topic", VENUES, "price", lambda d: tumbling(d, "ts", size))
+    return j.select("symbol", "window_id", "window_start", "window_end",
+                    "north_first", "north_last", "south_first", "south_last")
+
+
 def venue_running_quotes(spark: SparkSession, base_dir: str) -> DataFrame:
     return running_quotes(load_trades(spark, base_dir))
 
@@ -62,3 +70,8 @@ def venue_first_last(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def venue_pairs_per_second(spark: SparkSession, base_dir: str) -> DataFrame:
     return pairs_per_window(load_trades(spark, base_dir))
+
+
+def venue_minute_join(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Both venues' opening and closing prices per symbol and minute, for cross-venue comparison."""
+    return window_ends(load_trades(spark, base_dir), "1m")
