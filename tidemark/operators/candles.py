@@ -137,3 +137,12 @@ def closed_by_watermark(c: DataFrame, on_time: DataFrame, delay, size, key: str
     final_wm = F.timestamp_micros(F.unix_micros(F.col("_last_ts")) - F.lit(to_micros(delay)))
     j = c.join(final.select("symbol", final_wm.alias("_wm")), "symbol")
     return j.where(plus(F.col("open_time"), size) <= F.col("_wm")).select(*c.columns)
+
+
+def time_ordered(candles: DataFrame, key: str = "symbol", time_col: str = "open_time") -> DataFrame:
+    """Candles laid out for a file sink: each key's candles in one partition, in time order.
+
+    There is no order across keys, so no global sort runs; a key's candles
+    number one per window, so a busy key's partition stays small.
+    """
+    return candles.repartition(key).sortWithinPartitions(key, time_col)
