@@ -10,7 +10,7 @@ from tidemark.functions.timewin import plus, to_micros, window_start
 from tidemark.operators.candles import candles
 from tidemark.operators.scan import BUCKET, DEFAULT_BUCKET_ROWS, Prefix, add_buckets, prefix_aggregate
 from tidemark.plans.candles import DELAY, SIZE
-from tidemark.plans.trades import ORDER, load_trades
+from tidemark.plans.trades import ORDER, load_trades, staged_trades
 from tidemark.sources.tables import read_table
 
 
@@ -209,13 +209,13 @@ def symbol_sessions(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def trade_batches(spark: SparkSession, base_dir: str) -> DataFrame:
-    return arrival_batches(load_trades(spark, base_dir))
+    return arrival_batches(staged_trades(spark, base_dir))
 
 
 def event_clock_late(spark: SparkSession, base_dir: str) -> DataFrame:
-    return event_clock_flags(load_trades(spark, base_dir))
+    return event_clock_flags(staged_trades(spark, base_dir))
 
 
 def candles_heartbeat(spark: SparkSession, base_dir: str) -> DataFrame:
-    flagged = heartbeat_flags(load_trades(spark, base_dir), read_table(spark, base_dir, "clock_ticks"))
+    flagged = heartbeat_flags(staged_trades(spark, base_dir), read_table(spark, base_dir, "clock_ticks"))
     return candles(flagged.where(~F.col("is_late")), SIZE, ORDER)

@@ -21,7 +21,7 @@ from tidemark.operators.candles import (
     with_watermark,
 )
 from tidemark.operators.scan import DEFAULT_BUCKET_ROWS
-from tidemark.plans.trades import ORDER, load_trades
+from tidemark.plans.trades import ORDER, load_trades, staged_trades
 from tidemark.sources.record_log import to_records
 
 DELAY = "5s"
@@ -98,7 +98,7 @@ def publish_records(c: DataFrame, topic: str = "candles.1m") -> DataFrame:
 # Jobs over a table folder -------------------------------------------------
 
 def _flagged(spark: SparkSession, base_dir: str) -> DataFrame:
-    return flag_late(load_trades(spark, base_dir))
+    return flag_late(staged_trades(spark, base_dir))
 
 
 def ohlcv_hourly(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tidemark.functions.timewin import to_micros
 from tidemark.operators.ema import ema
 from tidemark.plans.candles import candles_stream_1m
-from tidemark.plans.trades import ORDER, load_trades
+from tidemark.plans.trades import ORDER, load_trades, staged_trades
 from tidemark.sources.tables import read_table
 
 
@@ -58,4 +58,4 @@ def latest_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def price_anomaly(spark: SparkSession, base_dir: str) -> DataFrame:
-    return anomalies(load_trades(spark, base_dir))
+    return anomalies(staged_trades(spark, base_dir))

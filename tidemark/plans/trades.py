@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.trades import parse_trades
 from tidemark.sources.record_log import POSITION
+from tidemark.session import staged
 from tidemark.sources.tables import read_table
 
 TRADE_COLUMNS = ["topic", "partition", "offset", "arrival", "symbol", "price", "quantity", "ts", "trade_id"]
@@ -96,6 +97,11 @@ def load_trades(spark: SparkSession, base_dir: str) -> DataFrame:
     return trades_from_log(read_table(spark, base_dir, "trade_log"))
 
 
+def staged_trades(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The clean trades, parsed once and staged, for jobs that read them along several branches."""
+    return staged(load_trades(spark, base_dir), "clean-trades")
+
+
 def trades_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
     """Clean trades of the whole log (the batch form of the ingest stream)."""
     return load_trades(spark, base_dir)

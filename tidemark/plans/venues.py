@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tidemark.functions.timewin import window_start
 from tidemark.operators.joins import join_final, join_product, join_running, join_window
 from tidemark.operators.windows import tumbling
-from tidemark.plans.trades import ORDER, load_trades
+from tidemark.plans.trades import ORDER, load_trades, staged_trades
 
 VENUES = {"north": "trades.north", "south": "trades.south"}
 
@@ -57,11 +57,11 @@ def window_ends(trades: DataFrame, size="1m") -> DataFrame:
 
 
 def venue_running_quotes(spark: SparkSession, base_dir: str) -> DataFrame:
-    return running_quotes(load_trades(spark, base_dir))
+    return running_quotes(staged_trades(spark, base_dir))
 
 
 def exchange_spread(spark: SparkSession, base_dir: str) -> DataFrame:
-    return spreads(running_quotes(load_trades(spark, base_dir)))
+    return spreads(running_quotes(staged_trades(spark, base_dir)))
 
 
 def venue_first_last(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import os
 import tempfile
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def use_utc(spark: SparkSession) -> None:
@@ -37,3 +38,18 @@ def checkpoint_dir(spark: SparkSession) -> str:
 def job_dir(spark: SparkSession, name: str) -> str:
     """A sub-folder of the checkpoint folder for one job's state or tables."""
     return os.path.join(checkpoint_dir(spark), name)
+
+
+def staged(df: DataFrame, name: str) -> DataFrame:
+    """Write `df` once as Parquet under the shared checkpoint folder and read it back.
+
+    A plan that reads one input along several branches (the split scans read
+    the trades for per-key statistics, per-bucket summaries and the rows
+    themselves) would otherwise parse the input once per branch.  The staged
+    table is written to a fresh folder, survives the loss of executors, and
+    is read back with column pruning and filter pushdown.
+    """
+    spark = df.sparkSession
+    path = os.path.join(job_dir(spark, name), uuid.uuid4().hex)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
