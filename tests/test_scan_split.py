@@ -12,7 +12,7 @@ from conftest import data_dir
 from tidemark.operators.candles import with_watermark
 from tidemark.operators.ema import ema
 from tidemark.operators.scan import Prefix, add_buckets, prefix_aggregate, prefix_aggregate_single
-from tidemark.plans.analytics import arrival_batches, event_clock_flags
+from tidemark.plans.analytics import activity_sessions, arrival_batches, event_clock_flags
 from tidemark.plans.trades import ORDER, load_trades
 
 
@@ -78,6 +78,15 @@ def test_event_clock_independent_of_buckets(trades):
     assert _rows(event_clock_flags(trades, bucket_rows=7), cols) == _rows(event_clock_flags(trades, bucket_rows=10**9), cols)
 
 
+def test_sessions_independent_of_buckets(trades):
+    cols = ["symbol", "session_start", "session_close", "trade_count", "volume"]
+    for gap in ("30m", "20s"):
+        split = _rows(activity_sessions(trades, gap, bucket_rows=3), cols)
+        whole = _rows(activity_sessions(trades, gap, bucket_rows=10**9), cols)
+        assert [r[:4] for r in split] == [r[:4] for r in whole]
+        assert [r[4] for r in split] == pytest.approx([r[4] for r in whole], rel=1e-9)
+
+
 def test_ema_split_matches_sequential(trades):
     got = ema(trades, ["symbol"], ORDER, "price", {"ma": 0.1}, bucket_rows=17).collect()
     rows = sorted(trades.collect(), key=lambda r: (r["arrival"], r["offset"], r["topic"], r["partition"]))

@@ -92,15 +92,9 @@ def sessions(df: DataFrame, keys: list[str], ts: str, gap, bucket_rows: int = DE
     size = to_micros(gap)
     if size <= 0:
         raise ValueError("gap must be positive")
-    grain = _floordiv(F.unix_micros(F.col(ts)), size)
-    rows = df.where(F.col(ts).isNotNull()).withColumn("_grain", grain)
+    rows = df.where(F.col(ts).isNotNull()).withColumn("_grain", gap_grain(F.col(ts), gap))
     g = rows.groupBy(*keys, "_grain").agg(F.min(ts).alias("_lo"), F.max(ts).alias("_hi"))
-    g = add_buckets(g, keys, "_lo", bucket_rows)
-    g = prefix_aggregate(g, keys, ["_grain"], [Prefix("_prev_hi", "max", F.col("_hi"))])
-    opens = F.col("_prev_hi").isNull() | (
-        F.unix_micros(F.col("_lo")) - F.unix_micros(F.col("_prev_hi")) > F.lit(size))
-    g = g.withColumn("_open", F.when(opens, F.col("_lo")))
-    g = prefix_aggregate(g, keys, ["_grain"], [Prefix("window_start", "max", F.col("_open"))], inclusive=True)
+    g = session_starts(g, keys, gap, bucket_rows)
     # The session table and the rows derive from one plan, so the right side of
     # each join carries renamed keys.
     rk = {k: f"_key{i}" for i, k in enumerate(keys)}
@@ -116,6 +110,30 @@ def sessions(df: DataFrame, keys: list[str], ts: str, gap, bucket_rows: int = DE
     return out.drop("_grain")
 
 
+def gap_grain(ts: Column, gap) -> Column:
+    """The `gap`-wide epoch grain of `ts`; two instants of one grain are less than `gap` apart."""
+    return _floordiv(F.unix_micros(ts), to_micros(gap))
+
+
+def session_starts(grains: DataFrame, keys: list[str], gap, bucket_rows: int = DEFAULT_BUCKET_ROWS) -> DataFrame:
+    """Add `window_start`, the start of the session, to per-key grain rows.
+
+    `grains` has one row per key and `_grain` (see `gap_grain`) with the first
+    and last time `_lo` and `_hi`, and may carry partial aggregates.  A grain
+    opens a session when the previous grain's last time is more than `gap`
+    before its first; the start is a running max of those openings.  Both
+    are split scans over the grains.
+    """
+    size = to_micros(gap)
+    g = add_buckets(grains, keys, "_lo", bucket_rows)
+    g = prefix_aggregate(g, keys, ["_grain"], [Prefix("_prev_hi", "max", F.col("_hi"))])
+    opens = F.col("_prev_hi").isNull() | (
+        F.unix_micros(F.col("_lo")) - F.unix_micros(F.col("_prev_hi")) > F.lit(size))
+    g = g.withColumn("_open", F.when(opens, F.col("_lo")))
+    g = prefix_aggregate(g, keys, ["_grain"], [Prefix("window_start", "max", F.col("_open"))], inclusive=True)
+    return g.drop("_bucket", "_prev_hi", "_open")
+
+
 def fold_window(windowed: DataFrame, keys: list[str], *aggs: Column) -> DataFrame:
     """One row per key and window: the window columns and `aggs`.
 

@@ -3,12 +3,13 @@ arrival batches and alternative watermark clocks."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.timewin import plus, to_micros, window_start
 from tidemark.operators.candles import candles
 from tidemark.operators.scan import BUCKET, DEFAULT_BUCKET_ROWS, Prefix, add_buckets, prefix_aggregate
+from tidemark.operators.windows import gap_grain, session_starts
 from tidemark.plans.candles import DELAY, SIZE
 from tidemark.plans.trades import ORDER, load_trades, staged_trades
 from tidemark.sources.tables import read_table
@@ -66,27 +67,22 @@ def sliding_volume(trades: DataFrame, length="5m", step="1m") -> DataFrame:
                       "volume", "trade_count")
 
 
-def activity_sessions(trades: DataFrame, gap="30m", grain="1m") -> DataFrame:
+def activity_sessions(trades: DataFrame, gap="30m", bucket_rows: int = DEFAULT_BUCKET_ROWS) -> DataFrame:
     """Sessions of trades per symbol by event time: a step over `gap` starts a new one.
 
-    Trades are first reduced to one row per symbol and `grain` (first and
-    last ts, count, volume).  A gap can only fall between grains, since
-    `grain` is shorter than `gap`, so the session split runs on the reduced
-    rows: their number per symbol is bounded by the time span, not by the
-    trade count.
+    Trades are first reduced to one row per symbol and `gap`-wide grain
+    (first and last ts, count, volume): two trades of one grain are less
+    than `gap` apart, so sessions split only between grains.  The split runs
+    as bucketed prefix scans over the grains, and the sessions add up the
+    grains' partial sums, so no trade is shuffled twice and no symbol is
+    sorted in one task.
     """
-    if to_micros(grain) > to_micros(gap):
-        raise ValueError("grain must not exceed gap")
-    g = trades.groupBy("symbol", window_start(F.col("ts"), grain).alias("_g")).agg(
+    g = trades.where(F.col("ts").isNotNull()).groupBy("symbol", gap_grain(F.col("ts"), gap).alias("_grain")).agg(
         F.min("ts").alias("_lo"), F.max("ts").alias("_hi"),
         F.count(F.lit(1)).alias("_n"), F.sum("quantity").alias("_v"),
     )
-    w = Window.partitionBy("symbol").orderBy("_g")
-    prev_hi = F.lag("_hi").over(w)
-    new = F.coalesce(F.unix_micros(F.col("_lo")) - F.unix_micros(prev_hi) > F.lit(to_micros(gap)), F.lit(True))
-    g = g.withColumn("_new", new.cast("int"))
-    g = g.withColumn("_sid", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-    s = g.groupBy("symbol", "_sid").agg(
+    g = session_starts(g, ["symbol"], gap, bucket_rows)
+    s = g.groupBy("symbol", "window_start").agg(
         F.min("_lo").alias("session_start"), F.max("_hi").alias("session_close"),
         F.sum("_n").alias("trade_count"), F.sum("_v").alias("volume"),
     )
