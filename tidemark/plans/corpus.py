@@ -73,6 +73,12 @@ def request_rejects(requests: DataFrame) -> DataFrame:
         "request_id", F.col("_kind").alias("outcome"))
 
 
+def request_outcomes(requests: DataFrame) -> DataFrame:
+    """Every request with what became of it: its item kind, 'rejected', 'needs_question' or 'empty'."""
+    c = classify_requests(requests)
+    return c.select("request_id", "requested_at", F.coalesce(F.col("_kind"), F.lit("empty")).alias("outcome"))
+
+
 def list_corpus(items: DataFrame) -> DataFrame:
     pair = F.from_json(F.col("content"), "question string, sql string")
     is_sql = F.col("training_data_type") == "sql"
@@ -263,3 +269,8 @@ def extract_sql_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def split_questions(spark: SparkSession, base_dir: str) -> DataFrame:
     return followup_questions(read_table(spark, base_dir, "query_runs"))
+
+
+def request_outcomes_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Outcome of every training request, to audit what the corpus took in and what it set aside."""
+    return request_outcomes(read_table(spark, base_dir, "train_requests"))

@@ -156,6 +156,7 @@ def messages_parse(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def message_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Message-log lines that fail parsing, with the first reason each fails."""
     return _parsed(spark, base_dir).where(F.col("error").isNotNull()).select("line_id", "session_id", "error")
 
 
