@@ -12,6 +12,7 @@ from tidemark.operators.scan import BUCKET, DEFAULT_BUCKET_ROWS, Prefix, add_buc
 from tidemark.operators.windows import gap_grain, session_starts
 from tidemark.plans.candles import DELAY, SIZE
 from tidemark.plans.trades import ORDER, load_trades, staged_trades
+from tidemark.session import staged
 from tidemark.sources.tables import read_table
 
 
@@ -100,16 +101,20 @@ def arrival_batches(trades: DataFrame, max_size: int = 100, timeout="10s",
     run, batches before the run), each split by `scan`, so no symbol is
     handled by one task; only the final groups, of at most `max_size` trades,
     are collected.
+
+    Each scan reads its input twice (rows and per-bucket summaries), so the
+    row-level result of each step is staged before the next reads it;
+    otherwise every step would recompute all earlier ones along both paths.
     """
-    b = add_buckets(trades, ["symbol"], "arrival", bucket_rows)
+    b = add_buckets(trades.select("symbol", *ORDER, "price"), ["symbol"], "arrival", bucket_rows)
     s1 = prefix_aggregate(b, ["symbol"], ORDER, [
         Prefix("_prev", "last", F.col("arrival")),
         Prefix("_idx", "count", F.lit(1)),
     ])
     gap = F.unix_micros(F.col("arrival")) - F.unix_micros(F.col("_prev")) > F.lit(to_micros(timeout))
-    s1 = s1.withColumn("_start", F.when(F.col("_prev").isNull() | gap, F.col("_idx")))
+    s1 = staged(s1.withColumn("_start", F.when(F.col("_prev").isNull() | gap, F.col("_idx"))), "arrival-batches")
     s2 = prefix_aggregate(s1, ["symbol"], ORDER, [Prefix("_run", "max", F.col("_start"))], inclusive=True)
-    s2 = s2.withColumn("_chunk", F.floor((F.col("_idx") - F.col("_run")) / F.lit(max_size)))
+    s2 = staged(s2.withColumn("_chunk", F.floor((F.col("_idx") - F.col("_run")) / F.lit(max_size))), "arrival-batches")
 
     runs = s2.groupBy("symbol", "_run").agg(F.count(F.lit(1)).alias("_len"))
     runs = runs.withColumn("_batches", F.ceil(F.col("_len") / F.lit(max_size)))
