@@ -22,6 +22,7 @@ from tidemark.operators.candles import (
 )
 from tidemark.operators.scan import DEFAULT_BUCKET_ROWS
 from tidemark.plans.trades import ORDER, load_trades, staged_trades
+from tidemark.session import staged
 from tidemark.sources.record_log import to_records
 
 DELAY = "5s"
@@ -115,12 +116,18 @@ def candles_stream_1m(spark: SparkSession, base_dir: str) -> DataFrame:
     return stream_candles(_flagged(spark, base_dir))
 
 
+def staged_minute_candles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The one-minute candles, staged once for jobs that read them along several branches
+    (roll-ups to several sizes, the EMA's rows and bucket summaries)."""
+    return staged(candles_stream_1m(spark, base_dir), "minute-candles")
+
+
 def candle_merge_5m(spark: SparkSession, base_dir: str) -> DataFrame:
     return merge_candles(candles_stream_1m(spark, base_dir), "5m")
 
 
 def candles_multi_interval(spark: SparkSession, base_dir: str) -> DataFrame:
-    return multi_interval(candles_stream_1m(spark, base_dir), ["1m", "5m", "15m", "1h"])
+    return multi_interval(staged_minute_candles(spark, base_dir), ["1m", "5m", "15m", "1h"])
 
 
 def candles_closed_only(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.timewin import to_micros
 from tidemark.operators.ema import ema
-from tidemark.plans.candles import candles_stream_1m
+from tidemark.plans.candles import staged_minute_candles
 from tidemark.plans.trades import ORDER, load_trades, staged_trades
 from tidemark.sources.tables import read_table
 
@@ -47,12 +47,12 @@ def latest_per_symbol(ind: DataFrame, as_of, expiry="3600s") -> DataFrame:
 
 
 def market_indicators(spark: SparkSession, base_dir: str) -> DataFrame:
-    return with_macd(candles_stream_1m(spark, base_dir)).select(
+    return with_macd(staged_minute_candles(spark, base_dir)).select(
         "symbol", "open_time", "close", "ema_12", "ema_26", "macd")
 
 
 def latest_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
-    ind = with_macd(candles_stream_1m(spark, base_dir))
+    ind = with_macd(staged_minute_candles(spark, base_dir))
     as_of = read_table(spark, base_dir, "trade_log").agg(F.max("timestamp")).scalar()
     return latest_per_symbol(ind, as_of)
 
