@@ -130,8 +130,13 @@ def candles_multi_interval(spark: SparkSession, base_dir: str) -> DataFrame:
     return multi_interval(staged_minute_candles(spark, base_dir), ["1m", "5m", "15m", "1h"])
 
 
+def _staged_flagged(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Flagged trades staged once, for jobs that read them more than once."""
+    return staged(_flagged(spark, base_dir), "flagged-trades")
+
+
 def candles_closed_only(spark: SparkSession, base_dir: str) -> DataFrame:
-    flagged = _flagged(spark, base_dir)
+    flagged = _staged_flagged(spark, base_dir)
     on_time = flagged.where(~F.col("is_late"))
     return closed_by_watermark(candles(on_time, SIZE, ORDER), on_time, DELAY, SIZE)
 
@@ -149,7 +154,7 @@ def candles_late_revision(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def late_alert(spark: SparkSession, base_dir: str) -> DataFrame:
-    return alert_on_late(_flagged(spark, base_dir))
+    return alert_on_late(_staged_flagged(spark, base_dir))
 
 
 def candles_publish(spark: SparkSession, base_dir: str) -> DataFrame:
