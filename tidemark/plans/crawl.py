@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.plans.pages import html_pages, latest_fetches, page_links
-from tidemark.session import checkpoint_dir
+from tidemark.session import ensure_checkpoints
 from tidemark.sources.tables import read_table
 
 
@@ -35,7 +35,7 @@ def site_roots(pages: DataFrame) -> DataFrame:
 def reach(pages: DataFrame, max_depth: int = 3) -> DataFrame:
     """Every URL reachable from the site roots within `max_depth` links, with its fewest hops."""
     spark = pages.sparkSession
-    checkpoint_dir(spark)
+    ensure_checkpoints(spark)
     edges = link_edges(pages).checkpoint()
     frontier = site_roots(pages).checkpoint()
     seen = frontier.select("url", F.lit(0).alias("depth"))
@@ -67,7 +67,7 @@ def best_first(pages: DataFrame, per_round: int = 5, max_pages: int = 25,
     """
     keywords = ["kor", "lum", "ren"] if keywords is None else keywords
     spark = pages.sparkSession
-    checkpoint_dir(spark)
+    ensure_checkpoints(spark)
     edges = link_edges(pages).checkpoint()
     frontier = site_roots(pages).checkpoint()
     expanded = None
