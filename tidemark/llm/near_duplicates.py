@@ -79,7 +79,7 @@ def _regions(nodes: DataFrame) -> DataFrame:
     keyed = nodes.select("node", F.explode("keys").alias("key"))
     leaders = (keyed.groupBy("key").agg(F.min("node").alias("b"), F.max("node").alias("last"))
                .where("b != last").select("key", "b"))
-    edges = keyed.join(leaders, "key").select(F.col("node").alias("a"), "b")
+    edges = keyed.join(leaders.hint("merge"), "key").select(F.col("node").alias("a"), "b")
     return components(edges).withColumnRenamed("root", "region")
 
 
@@ -139,7 +139,8 @@ def _placed(df: DataFrame, text: str, key: str, words: int, num: int, den: int,
     seen = staged(_features(rows, words, num / den), "near-keys")
     nodes = seen.where("size > 0").groupBy("node").agg(F.first("keys").alias("keys"))
     regions = staged(_regions(nodes), "near-regions")
-    texts = (rows.select("node", "text").join(regions, "node").groupBy("node", "region").agg(F.first("text").alias("text")))
+    # Leaders and regions grow with the corpus, so neither is ever broadcast.
+    texts = (rows.select("node", "text").join(regions.hint("merge"), "node").groupBy("node", "region").agg(F.first("text").alias("text")))
     roots = components(linked_nodes(texts, words, num, den, block_chars))
     return (seen.select("id", "node", "size").join(roots, "node", "left")
             .withColumn("root", F.coalesce("root", "node")))
