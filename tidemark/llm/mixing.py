@@ -110,7 +110,7 @@ def mix(df: DataFrame, key: str, source: str, size: Column, **shares) -> DataFra
     """
     sizes = staged(df.select(F.col(source).alias("source"), size.cast("long").alias("size"),
                              _hash(F.col(key)).alias("hash")), "mix")
-    plan = mix_plan(sizes, **shares).withColumnRenamed("source", "__source")
+    plan = staged(mix_plan(sizes, **shares).withColumnRenamed("source", "__source"), "mix-plan")  # a row per source
     copies = F.col("whole") + (F.col("__hash") < F.col("below")).cast("int")
     return (df.drop("copies", "source_size", "target").withColumn("__hash", _hash(F.col(key)))
             .join(plan, F.col(source).eqNullSafe(F.col("__source")))
