@@ -1,14 +1,9 @@
-import os
 import tempfile
 
 import pytest
 from pyspark.sql import SparkSession
 
 
-def data_dir(sf: str) -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], sf)
-
-
 @pytest.fixture(scope="session")
 def spark():
     ckpt = tempfile.mkdtemp(prefix="tidemark-test-ckpt-")

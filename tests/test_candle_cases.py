@@ -36,17 +36,17 @@ def on_time_candles(df):
 
 
 def test_ohlcv(spark):
-    c = candles(make(spark, [(10, 50000, .1), (20, 50200, .2), (30, 49800, .3), (50, 50100, .4)]), "1m", ORDER).collect()
-    assert len(c) == 1
-    r = c[0]
-    assert (r.open, r.high, r.low, r.close, r.trade_count) == (50000, 50200, 49800, 50100, 4)
-    assert r.volume == pytest.approx(1.0)
-    assert r.close_time - r.open_time == timedelta(seconds=59, milliseconds=999)
+    # A falling minute with a zero quantity, and a trade at the very start of the next minute.
+    trades = [(0, 8.5, 2), (7, 8.25, 0), (31, 9, 1.5), (59.999, 3, 4), (60, 77, 1)]
+    first, second = candles(make(spark, trades), "1m", ORDER).orderBy("open_time").collect()
+    assert (first.open, first.high, first.low, first.close, first.volume, first.trade_count) == (8.5, 9, 3, 3, 7.5, 4)
+    assert first.close_time - first.open_time == timedelta(seconds=59, milliseconds=999)
+    assert (second.open, second.close, second.trade_count) == (77, 77, 1)
 
 
 def test_out_of_order_aggregate_only(spark):
-    r = candles(make(spark, [(30, 49800, .1), (10, 50000, .2), (50, 50100, .3)]), "1m", ORDER).collect()[0]
-    assert (r.open, r.close) == (50000, 50100)
+    r = candles(make(spark, [(58, 6, 1), (3, 2, 1), (41, 9, 1), (2, 4, 1)]), "1m", ORDER).collect()[0]
+    assert (r.open, r.close) == (4, 6)
 
 
 def test_tie_goes_to_first_arrival_for_open_and_close(spark):

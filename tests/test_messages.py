@@ -2,7 +2,7 @@
 
 import pytest
 
-from conftest import data_dir
+from compare import data_dir
 from tidemark.plans.messages import dedup_shipments, message_rejects, messages_parse
 from tidemark.sources.tables import read_table
 

@@ -6,7 +6,8 @@ import pytest
 
 from tidemark.functions import html as H
 from tidemark.plans.crawl import reach
-from tidemark.plans.pages import bm25, clean_texts, latest_fetches, page_fields, page_links, page_metadata
+from tidemark.plans.pages import (allowed_pages, bm25, clean_texts, latest_fetches, page_fields, page_links, page_metadata,
+                                  url_scores)
 
 SCHEMA = "page_id long, url string, fetched_at timestamp, status int, content_type string, html string"
 T = datetime(2026, 1, 26, tzinfo=timezone.utc)
@@ -134,3 +135,16 @@ def test_cosine_blocks_match_numpy(spark):
                 want[(i // 3, i % 3)] = v @ q / den
         assert set(got) == set(want)
         assert all(abs(got[k] - want[k]) < 1e-6 for k in want)
+
+
+def test_malformed_references_and_cells():
+    root = H.parse('<table><tr><td class="ad">Buy<td><p>Kept text</table><a href="http://[x">bad</a><a href="/y">good</a>')
+    assert H.blocks(root) == ["Kept text"]
+    assert [x[1] for x in H.links(root, "http://a.example/")] == ["http://[x", "http://a.example/y"]
+
+
+def test_unusual_urls_are_judged_by_their_parts(spark):
+    df = spark.createDataFrame([(1, "http://U@A.example:80/p q|r/s?x", "Text/HTML; charset=x"), (2, "mailto:a", "text/html")],
+                               "page_id long, url string, content_type string")
+    assert [r.page_id for r in allowed_pages(df, ["a.example"]).collect()] == [1]
+    assert [r.depth for r in url_scores(df).orderBy("page_id").collect()] == [2, 0]

@@ -8,7 +8,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from compare import data_dir
 from tidemark.operators.candles import with_watermark
 from tidemark.operators.ema import ema
 from tidemark.operators.scan import Prefix, add_buckets, prefix_aggregate, prefix_aggregate_single

@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from compare import data_dir
 from tidemark.plans.candles import candles_late, candles_stream_1m
 from tidemark.plans.trades import TRADE_COLUMNS, load_trades, trades_ingest
 from tidemark.sources.record_log import LOG_SCHEMA, log_stream

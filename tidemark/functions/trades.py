@@ -25,9 +25,9 @@ REQUIRED_FIELDS = ["symbol", "price", "quantity", "timestamp"]
 DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
 # An ISO 8601 date-time: date, 'T', time with optional seconds and fraction,
-# then optionally 'Z' or a +hh:mm / -hh:mm offset.
-ISO_DATETIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]{1,9})?)?(Z|[+-][0-9]{2}:[0-9]{2})?$"
-HAS_OFFSET = r"(Z|[+-][0-9]{2}:[0-9]{2})$"
+# then optionally 'Z' or an offset as +hh, +hhmm or +hh:mm.
+ISO_DATETIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}(:[0-9]{2}([.,][0-9]{1,9})?)?(Z|[+-][0-9]{2}(:?[0-9]{2})?)?$"
+HAS_OFFSET = r"T.*(Z|[+-][0-9]{2}(:?[0-9]{2})?)$"
 
 JSON_OPTIONS = {
     "mode": "PERMISSIVE",
@@ -35,7 +35,9 @@ JSON_OPTIONS = {
     "allowNonNumericNumbers": "false",
     "allowSingleQuotes": "false",
 }
-VALUE_SCHEMA = "symbol variant, price string, quantity string, timestamp string, trade_id string, _corrupt string"
+# The value is read as the only element of a list, so that text or a second object after the first is an error.
+VALUE_SCHEMA = ("one array<struct<symbol:variant,price:string,quantity:string,timestamp:string,trade_id:string>>, "
+                "_corrupt string")
 
 
 def _finite(x: Column) -> Column:
@@ -55,6 +57,7 @@ def parse_iso_instant(text: Column) -> Column:
     on the session time zone.  Anything not ISO shaped, or not a real date,
     gives null.
     """
+    text = F.translate(text, ",", ".")
     explicit = F.when(text.rlike(HAS_OFFSET), text).otherwise(F.concat(text, F.lit("Z")))
     return F.when(text.rlike(ISO_DATETIME), explicit.try_cast("timestamp"))
 
@@ -65,7 +68,7 @@ PARSED_FIELDS = ["symbol", "price", "quantity", "ts", "trade_id", "reason"]
 def _typed(j: Column) -> Column:
     sym = j["symbol"]
     return F.struct(
-        (j.isNull() | j["_corrupt"].isNotNull()).alias("not_json"),
+        j.isNull().alias("not_json"),
         (
             (sym.isNull() | F.is_variant_null(sym))
             | j["price"].isNull() | j["quantity"].isNull() | j["timestamp"].isNull()
@@ -106,6 +109,9 @@ def parse_trades(df: DataFrame, value: str = "value", keep: list[str] | None = N
     """
     keep = list(keep if keep is not None else [c for c in df.columns if c != value])
     text = F.col(value).cast("string")
-    s1 = df.select(*keep, F.when(F.is_valid_utf8(text), F.from_json(text, VALUE_SCHEMA, JSON_OPTIONS)).alias("_j"))
+    listed = F.concat(F.lit('{"one":['), text, F.lit("]}"))
+    s1 = df.select(*keep, F.when(F.is_valid_utf8(text), F.from_json(listed, VALUE_SCHEMA, JSON_OPTIONS)).alias("_w"))
+    single = F.col("_w._corrupt").isNull() & (F.size("_w.one") == 1)
+    s1 = s1.select(*keep, F.when(single, F.col("_w.one")[0]).alias("_j"))
     s2 = s1.select(*keep, _typed(F.col("_j")).alias("_c"))
     return s2.select(*keep, F.inline(F.array(_with_reason(F.col("_c")))))

@@ -70,14 +70,14 @@ def join_window(df: DataFrame, keys: list[str], order: list[str], tag: str, side
 
 def join_final(df: DataFrame, keys: list[str], order: list[str], tag: str, sides: dict[str, str],
                value: str) -> DataFrame:
-    """One row per key: `<side>_first` and `<side>_last` by `order` for each side."""
+    """One row per key seen on any side: `<side>_first` and `<side>_last` by `order` for each side."""
     o = F.struct(*[F.col(c) for c in order])
     exprs: list[Column] = []
     for name, t in sides.items():
         on_side = F.when(F.col(tag) == t, o)
         exprs.append(F.min_by(F.col(value), on_side).alias(f"{name}_first"))
         exprs.append(F.max_by(F.col(value), on_side).alias(f"{name}_last"))
-    return df.groupBy(*keys).agg(*exprs)
+    return df.where(F.col(tag).isin(*sides.values())).groupBy(*keys).agg(*exprs)
 
 
 def join_product(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:

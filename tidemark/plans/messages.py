@@ -122,7 +122,7 @@ def costs(parsed: DataFrame) -> DataFrame:
 def tool_outcomes(blocks: DataFrame) -> DataFrame:
     calls = blocks.where(F.col("block_type") == "tool_use").select("session_id", "line_id", "tool_id", "tool_name")
     results = blocks.where(F.col("block_type") == "tool_result").groupBy("session_id", "tool_id").agg(
-        F.min_by("is_error", "line_id").alias("is_error"), F.lit(True).alias("answered"))
+        F.min_by("is_error", F.struct("line_id", "position")).alias("is_error"), F.lit(True).alias("answered"))
     j = calls.join(results, ["session_id", "tool_id"], "left")
     return j.select("session_id", "line_id", "tool_id", "tool_name",
                     F.coalesce(F.col("answered"), F.lit(False)).alias("answered"), "is_error")

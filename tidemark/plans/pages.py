@@ -188,10 +188,19 @@ def glob_regex(glob: str) -> str:
     return "^" + "".join(".*" if ch == "*" else "." if ch == "?" else re.escape(ch) for ch in glob) + "$"
 
 
+def url_host(url: Column) -> Column:
+    """Host of an absolute URL in lower case, whatever its path holds."""
+    return F.lower(F.regexp_extract(url, r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?(\[[^\]/?#]*\]|[^/?#:]*)", 1))
+
+
+def url_path(url: Column) -> Column:
+    """Path of an absolute URL; empty if it has none."""
+    return F.regexp_extract(url, r"^[A-Za-z][A-Za-z0-9+.-]*://[^/?#]*([^?#]*)", 1)
+
+
 def allowed_pages(pages: DataFrame, hosts: list[str], path_glob: str = "/*", types: list[str] | None = None) -> DataFrame:
     types = ["text/html"] if types is None else types
-    host = F.lower(F.try_parse_url(F.col("url"), F.lit("HOST")))
-    path = F.coalesce(F.try_parse_url(F.col("url"), F.lit("PATH")), F.lit(""))
+    host, path = url_host(F.col("url")), url_path(F.col("url"))
     ctype = F.lower(F.trim(F.split(F.col("content_type"), ";").getItem(0)))
     keep = host.isin(*[h.lower() for h in hosts]) & path.rlike(glob_regex(path_glob)) & ctype.isin(*[t.lower() for t in types])
     return pages.where(F.coalesce(keep, F.lit(False)))
@@ -201,7 +210,7 @@ def url_scores(pages: DataFrame, keywords: list[str] | None = None) -> DataFrame
     keywords = ["kor", "lum", "ren"] if keywords is None else keywords
     low = F.lower("url")
     share = sum((F.when(low.contains(k.lower()), 1.0).otherwise(0.0) for k in keywords), F.lit(0.0)) / max(len(keywords), 1)
-    path = F.coalesce(F.try_parse_url(F.col("url"), F.lit("PATH")), F.lit(""))
+    path = url_path(F.col("url"))
     depth = F.size(F.filter(F.split(path, "/"), lambda s: s != ""))
     return pages.select("page_id", "url", share.alias("keyword_score"), depth.cast("int").alias("depth"),
                         (1.0 / (1 + depth)).alias("depth_score"))

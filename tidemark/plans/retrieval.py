@@ -134,7 +134,7 @@ def assemble_prompts(runs: DataFrame, docs: DataFrame, examples: DataFrame,
     ex = examples.groupBy("run_id").agg(F.array_sort(F.collect_list(F.struct("rank", "example_question", "example_sql"))).alias("_e"))
     r = runs.select("run_id", "question").join(ctx, "run_id", "left").join(ex, "run_id", "left")
     sys_text = F.concat(F.lit(system), F.lit("\n===Tables \n"), F.coalesce(F.col("_tables"), F.lit("")),
-                        F.lit("\n===Response Guidelines \n"), F.lit(guidelines))
+                        F.lit("\n===How to answer \n"), F.lit(guidelines))
 
     def msg(role, content):
         return F.struct(F.lit(role).alias("role"), content.alias("content"))
