@@ -1,8 +1,10 @@
 """From raw documents to packed training sequences, stage by stage.
 
 Each stage takes (spark, docs, folder of the input tables) and returns the
-documents it keeps, in the columns of `documents`; the last returns where each
-piece of text lies in the packed sequences.  Between stages the result is
+documents it keeps, in the columns of `documents` (further columns are carried
+along); the last returns where each piece of text lies in the packed sequences.
+Nulls, empty texts, repeated rows and empty tables are treated as the operators
+define.  Between stages the result is
 written as Parquet, so a stage can be looked into, and a failed run costs one
 stage.
 """
@@ -22,16 +24,29 @@ from tidemark.session import staged
 from tidemark.sources.tables import read_table
 
 
+COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
+
+
+def boxed(docs: DataFrame) -> DataFrame:
+    """Put further columns into one, so that no column a step adds can clash with them."""
+    further = [c for c in docs.columns if c not in COLUMNS]
+    return docs.select(*COLUMNS, F.struct(*further).alias("__further")) if further else docs
+
+
+def unboxed(df: DataFrame, columns: list[str]) -> DataFrame:
+    return df.select(*(c if c in COLUMNS else F.col("__further").getField(c).alias(c) for c in columns))
+
+
 def known_languages(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Drop documents whose language cannot be told."""
     model = fit(sample(docs, "text", "lang", "doc_id"))
-    return identify(docs, model).where("accepted").select(docs.columns)
+    return unboxed(identify(boxed(docs), model).where("accepted"), docs.columns)
 
 
 def unshared_lines(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Remove lines that ten or more documents share."""
-    return (drop_common_lines(docs).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-            .select(docs.columns))
+    cleaned = drop_common_lines(boxed(docs)).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    return unboxed(cleaned, docs.columns)
 
 
 def distinct_texts(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
@@ -41,8 +56,8 @@ def distinct_texts(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataF
 
 def weighted_sources(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Mix the sources to their target weights; a document taken twice is there twice."""
-    mixed = mix(docs, "doc_id", "source", word_count(F.col("text")))
-    return mixed.withColumn("__copy", F.explode(F.array_repeat(F.lit(0), F.col("copies")))).select(docs.columns)
+    mixed = mix(boxed(docs), "doc_id", "source", word_count(F.col("text")))
+    return unboxed(mixed.withColumn("__copy", F.explode(F.array_repeat(F.lit(0), F.col("copies")))), docs.columns)
 
 
 def packed_sequences(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:

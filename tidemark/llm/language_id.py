@@ -69,10 +69,13 @@ def _softmax(x: np.ndarray) -> np.ndarray:
 
 
 def fit(rows: list[tuple[str, str]]) -> LanguageModel:
-    """rows: (text, language), in an order that does not follow the language."""
+    """rows: (text, language), in an order that does not follow the language.
+
+    Without rows the model knows no language.
+    """
     langs = sorted({lang for _, lang in rows})
     if not langs:
-        raise ValueError("no labelled text to learn a language from")
+        return LanguageModel([], np.zeros((BUCKETS, 0), np.float32), np.zeros(0))
     bags = [(*np.unique(subwords(text), return_counts=True), langs.index(lang)) for text, lang in rows]
     bags = [(u, (n / n.sum())[:, None], y) for u, n, y in bags if len(u)]
     rng = np.random.default_rng(7)
@@ -119,23 +122,25 @@ def identify(df: DataFrame, model: LanguageModel, text: str = "text") -> DataFra
     A text that is null or has no letter is `und` with score 0 and is not
     accepted.  Any other text gets the likeliest learned language; it is
     accepted unless its score is below the model's limit.  Only the text counts.
-    An empty table gives an empty result.
+    A model that knows no language calls every text `und` with score 0 and
+    accepts those with a letter, as it has no ground to reject them.  An empty
+    table gives an empty result.
     """
     df = df.drop("lang_pred", "score", "accepted")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            langs, scores = [], []
+            langs, scores, accepted = [], [], []
             for x in batch.column(text):
                 value = x.as_py()
-                if value is None or not LETTER.search(value):
-                    langs.append(UNKNOWN)
-                    scores.append(0.0)
-                else:
+                readable = value is not None and LETTER.search(value) is not None
+                lang, score = UNKNOWN, 0.0
+                if readable and model.langs:
                     p = model.scores(value)
-                    langs.append(model.langs[int(p.argmax())])
-                    scores.append(float(p.max()))
-            accepted = [lang != UNKNOWN and s >= model.limit for lang, s in zip(langs, scores)]
+                    lang, score = model.langs[int(p.argmax())], float(p.max())
+                langs.append(lang)
+                scores.append(score)
+                accepted.append(readable and score >= model.limit)
             yield pa.RecordBatch.from_arrays(
                 [*batch.columns, pa.array(langs, pa.string()), pa.array(scores, pa.float64()), pa.array(accepted, pa.bool_())],
                 names=[*batch.schema.names, "lang_pred", "score", "accepted"])
