@@ -44,6 +44,18 @@ def test_prefix_kinds_match_single_window(trades):
         assert all((a[k] is None and b[k] is None) or math.isclose(a[k], b[k], rel_tol=1e-9) for k in a)
 
 
+def test_bursts_and_far_times_do_not_overfill_buckets(spark):
+    # 3000 rows within 100 seconds, then one a year later and one without a time.
+    rows = spark.range(3000).selectExpr("id", "'A' as k", "timestamp_millis(id * id DIV 90) as t").unionByName(
+        spark.sql("select 3000L as id, 'A' as k, timestamp_seconds(31536000) as t union all select 3001L, 'A', null"))
+    found = add_buckets(rows, ["k"], "t", 100)
+    busiest = rows.groupBy(F.date_trunc("second", "t")).count().agg(F.max("count")).first()[0]
+    assert found.count() == 3002
+    assert found.groupBy("_bucket").count().agg(F.max("count")).first()[0] < 100 + busiest
+    ordered = [r["_bucket"] for r in found.orderBy(F.col("t").asc_nulls_first(), "id").collect()]
+    assert ordered == sorted(ordered) and len(set(ordered)) > 15
+
+
 def _sequential_watermarks(rows, delay_us):
     """Sequential model: per symbol, in arrival order, the max of earlier on-time ts minus delay."""
     best, out = {}, {}

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidemark.operators.scan import BUCKET, DEFAULT_BUCKET_ROWS, add_buckets
+from tidemark.session import staged
 
 IDX = "_i"
 FIRST = "_first"
@@ -60,7 +61,8 @@ def ema(df: DataFrame, keys: list[str], order: list[str], value: str, alphas: di
     """Add one EMA column per entry of `alphas` (name -> smoothing factor a).
 
     `order` must be a total order within a key and start with a timestamp
-    column, which sets the buckets.
+    column, which sets the buckets.  The averages within buckets are staged, as
+    both the rows and the carries need them.
     """
     b = add_buckets(df, keys, order[0], bucket_rows)
     local_schema = T.StructType(
@@ -68,7 +70,7 @@ def ema(df: DataFrame, keys: list[str], order: list[str], value: str, alphas: di
         + [T.StructField(f"_loc_{n}", T.DoubleType()) for n in alphas]
         + [T.StructField(IDX, T.LongType()), T.StructField(FIRST, T.DoubleType())]
     )
-    local = b.groupBy(*keys, BUCKET).applyInPandas(_local_fn(order, value, alphas), local_schema)
+    local = staged(b.groupBy(*keys, BUCKET).applyInPandas(_local_fn(order, value, alphas), local_schema), "ema")
 
     summary = local.groupBy(*keys, BUCKET).agg(
         F.count(F.lit(1)).alias("_n"),

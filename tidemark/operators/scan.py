@@ -31,27 +31,31 @@ DEFAULT_BUCKET_ROWS = 1_000_000
 
 
 def add_buckets(df: DataFrame, keys: list[str], time_col: str, target_rows: int = DEFAULT_BUCKET_ROWS) -> DataFrame:
-    """Add `_bucket`: a per-key slice of `time_col` holding about `target_rows` rows.
+    """Add `_bucket`: a per-key stretch of `time_col` holding about `target_rows` rows.
 
-    The slice width of a key is its time span times `target_rows / rows`, so
-    a busy key gets many narrow buckets and a quiet key one.  Rows with equal
-    time share a bucket, so buckets are monotone in any order that starts
-    with `time_col`.  The per-key statistics are one row per key.
+    Rows are counted per key and second, and a new bucket begins where the
+    running count passes a multiple of `target_rows`.  So bursts, gaps and
+    far-off times do not overfill a bucket: it exceeds the target by less than
+    the rows of its last second.  A second is never cut, so buckets are
+    monotone in any order that starts with `time_col`.
+
+    Rows find their bucket in a list of the bucket starts of their key and
+    hour; most lists have one entry.
     """
-    t = F.unix_micros(F.col(time_col))
-    stats = df.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("_n"), F.min(t).alias("_t0"), F.max(t).alias("_t1")
-    )
-    width = F.greatest(
-        F.lit(1),
-        F.ceil((F.col("_t1") - F.col("_t0") + 1) * F.lit(float(target_rows)) / F.col("_n")).cast("long"),
-    )
-    stats = stats.select(*keys, F.col("_t0"), width.alias("_w"))
-    cond = [df[k].eqNullSafe(stats[k]) for k in keys]
-    joined = df.join(stats, cond, "inner").select(
-        df["*"], F.floor((F.unix_micros(df[time_col]) - stats["_t0"]) / stats["_w"]).cast("long").alias(BUCKET)
+    second = F.floor(F.unix_micros(F.col(time_col)) / 1_000_000)
+    hour = F.floor(second / 3600)
+    earlier = Window.partitionBy(*keys).orderBy("_s").rowsBetween(Window.unboundedPreceding, -1)
+    counts = df.groupBy(*keys, second.alias("_s"), hour.alias("_h")).agg(F.count(F.lit(1)).alias("_n"))
+    starts = (
+        counts.withColumn("_b", F.floor(F.coalesce(F.sum("_n").over(earlier), F.lit(0)) / target_rows))
+        .groupBy(*keys, "_h", "_b").agg(F.min("_s").alias("_s"))
+        .groupBy(*keys, "_h").agg(F.array_sort(F.collect_list(F.struct("_s", "_b"))).alias("_starts"))
     )
-    return joined
+    timed = df.withColumns({"_sec": second, "_hour": hour})
+    cond = [timed[k].eqNullSafe(starts[k]) for k in keys] + [timed["_hour"].eqNullSafe(starts["_h"])]
+    begun = F.filter(starts["_starts"], lambda x: x["_s"] <= timed["_sec"])
+    bucket = F.when(F.size(starts["_starts"]) == 1, starts["_starts"][0]["_b"]).otherwise(F.element_at(begun, -1)["_b"])
+    return timed.join(starts, cond).select(*[timed[c] for c in df.columns], bucket.cast("long").alias(BUCKET))
 
 
 @dataclass(frozen=True)

@@ -16,9 +16,12 @@ from tidemark.sources.tables import read_table
 LINE_SCHEMA = (
     "type variant, subtype variant, message variant, duration_ms variant, duration_api_ms variant, "
     "is_error variant, num_turns variant, session_id variant, total_cost_usd variant, uuid variant, "
-    "event variant, _corrupt string"
+    "event variant"
 )
-JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt", "allowSingleQuotes": "false"}
+#: A line is read as the only element of a list, so that text after its object is an error.
+LISTED_SCHEMA = f"one array<struct<{LINE_SCHEMA.replace(' variant', ': variant')}>>, _corrupt string"
+JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt", "allowSingleQuotes": "false",
+                "allowNonNumericNumbers": "false"}
 
 # Fields each message type requires (present and not JSON null).
 REQUIRED = {
@@ -44,10 +47,11 @@ def dedup_shipments(lines: DataFrame) -> DataFrame:
 
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Every line with its parse: typed columns, `content` (VARIANT) and `error` (null when valid)."""
-    j = lines.select("line_id", "session_id", "received_at",
-                     F.from_json(F.col("raw"), LINE_SCHEMA, JSON_OPTIONS).alias("_j"))
-    j = j.select("line_id", "session_id", "received_at",
-                 (F.col("_j").isNull() | F.col("_j._corrupt").isNotNull()).alias("_bad_json"),
+    listed = F.concat(F.lit('{"one":['), F.col("raw"), F.lit("]}"))
+    j = lines.select("line_id", "session_id", "received_at", F.from_json(listed, LISTED_SCHEMA, JSON_OPTIONS).alias("_w"))
+    single = F.col("_w._corrupt").isNull() & (F.size("_w.one") == 1)
+    j = j.select("line_id", "session_id", "received_at", F.when(single, F.col("_w.one")[0]).alias("_j"))
+    j = j.select("line_id", "session_id", "received_at", F.col("_j").isNull().alias("_bad_json"),
                  F.when(_vtype(F.col("_j.type")) == "STRING", F.try_variant_get("_j.type", "$", "string")).alias("type"),
                  F.try_variant_get("_j.message", "$.content", "variant").alias("content"),
                  F.try_variant_get("_j.message", "$.model", "variant").alias("_model"),
