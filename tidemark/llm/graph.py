@@ -21,23 +21,27 @@ def _star(edges: DataFrame, upward: bool) -> DataFrame:
     return out.where("a != b").distinct()
 
 
+def _settled(edges: DataFrame) -> bool:
+    """Whether every node with an edge points to one root, and no root points further."""
+    ends = edges.select(F.col("a").alias("node"), F.lit(1).alias("out"), F.lit(0).alias("into")).union(
+        edges.select("b", F.lit(0), F.lit(1)))
+    return ends.groupBy("node").agg(F.sum("out").alias("out"), F.max("into").alias("into")).where(
+        "out > 1 or (out = 1 and into = 1)").agg(F.count("*")).first()[0] == 0
+
+
 def components(edges: DataFrame) -> DataFrame:
     """(a, b) longs -> (node, root): each node that has an edge, and the smallest node it reaches.
 
     Alternates between linking larger neighbours and linking smaller ones to
     the smallest, which takes a number of rounds about the logarithm of the
-    longest path.  Every round is written to the shared folder, so the plan
-    stays short and a lost executor costs one round.  Self-links are ignored.
+    longest path, and none if the edges lead straight to the roots.  Every
+    round is written to the shared folder, so the plan stays short and a lost
+    executor costs one round.  Self-links are ignored.
     """
     # Every edge points from its larger to its smaller node.
     now = staged(edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a != b").distinct(), "links")
-    mark = None
-    while True:
+    while not _settled(now):
         after = staged(_star(_star(now, True), False), "links")
-        found = after.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         unstage(now)
         now = after
-        if found == mark:
-            break
-        mark = found
     return now.select(F.col("a").alias("node"), F.col("b").alias("root")).union(now.select("b", "b").distinct())
