@@ -122,6 +122,17 @@ def schema_docs(columns: DataFrame, skip_schema: str = "information_schema") ->
     return g.select("table_catalog", "table_schema", "table_name", doc.alias("doc"))
 
 
+def whole_corpus(requests: DataFrame, runs: DataFrame, columns: DataFrame) -> DataFrame:
+    """The items of all sources by id, each with the names of the sources that gave it."""
+    docs = schema_docs(columns).select(F.lit("documentation").alias("_kind"), F.col("doc").alias("_content"))
+    items = (corpus_from_requests(requests).withColumn("source", F.lit("request"))
+             .unionByName(feedback_items(runs).withColumn("source", F.lit("feedback")))
+             .unionByName(items_of(docs).withColumn("source", F.lit("schema"))))
+    return items.groupBy("id").agg(
+        F.first("training_data_type").alias("training_data_type"), F.first("content").alias("content"),
+        F.array_sort(F.collect_set("source")).alias("sources"))
+
+
 def plan_items(docs: DataFrame) -> DataFrame:
     return docs.select(
         F.lit("is").alias("item_type"),
@@ -274,3 +285,8 @@ def split_questions(spark: SparkSession, base_dir: str) -> DataFrame:
 def request_outcomes_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Outcome of every training request, to audit what the corpus took in and what it set aside."""
     return request_outcomes(read_table(spark, base_dir, "train_requests"))
+
+
+def corpus_build(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The assistant's corpus from training requests, answered runs and the column catalog."""
+    return whole_corpus(*(read_table(spark, base_dir, t) for t in ("train_requests", "query_runs", "schema_columns")))

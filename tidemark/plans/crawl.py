@@ -50,6 +50,17 @@ def reach(pages: DataFrame, max_depth: int = 3) -> DataFrame:
         "url", F.col("depth").cast("int").alias("depth"), F.coalesce(F.col("fetched"), F.lit(False)).alias("fetched"))
 
 
+def broken_links(pages: DataFrame) -> DataFrame:
+    """Links on current pages whose target was last fetched with a status of 300 or more."""
+    current = html_pages(latest_fetches(pages))
+    links = page_links(current).where(F.col("scheme").isin("http", "https")).select(
+        "page_id", "position", "href", _no_fragment(F.col("url")).alias("target"))
+    status = pages.groupBy(_no_fragment(F.col("url")).alias("target")).agg(
+        F.max_by("status", F.struct("fetched_at", "page_id")).alias("status")).where("status >= 300")
+    return links.join(status, "target").join(current.select("page_id", F.col("url").alias("page_url")), "page_id").select(
+        "page_id", "position", "page_url", "href", "target", "status")
+
+
 def _url_score(url, keywords):
     low = F.lower(url)
     share = sum((F.when(low.contains(k), 1.0).otherwise(0.0) for k in keywords), F.lit(0.0)) / len(keywords)
@@ -97,3 +108,7 @@ def link_reach(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def link_best_first(spark: SparkSession, base_dir: str) -> DataFrame:
     return best_first(read_table(spark, base_dir, "fetched_pages"))
+
+
+def site_link_audit(spark: SparkSession, base_dir: str) -> DataFrame:
+    return broken_links(read_table(spark, base_dir, "fetched_pages"))

@@ -11,8 +11,10 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.timewin import window_start
 from tidemark.operators.joins import join_final, join_product, join_running, join_window
+from tidemark.operators.scan import DEFAULT_BUCKET_ROWS, Prefix, add_buckets, prefix_aggregate
 from tidemark.operators.windows import tumbling
 from tidemark.plans.trades import ORDER, load_trades, staged_trades
+from tidemark.session import staged
 
 VENUES = {"north": "trades.north", "south": "trades.south"}
 
@@ -56,6 +58,39 @@ def window_ends(trades: DataFrame, size="1m") -> DataFrame:
                     "north_first", "north_last", "south_first", "south_last")
 
 
+def responses(trades: DataFrame, bucket_rows: int = DEFAULT_BUCKET_ROWS) -> DataFrame:
+    """Each trade with the other venue's trade that answers it.
+
+    Trades of one venue wait until the other venue trades; that trade answers
+    them all and does not wait itself.  So after a trade that follows one of
+    its own venue something waits, and each change of venue since then has
+    either answered what waited or begun to wait, in turn.  Whether a trade
+    answers thus follows from counts over earlier trades, taken in buckets.
+    """
+    def scan(df: DataFrame, name: str, kind: str, col, inclusive: bool = False) -> DataFrame:
+        return staged(prefix_aggregate(df, ["symbol"], ORDER, [Prefix(name, kind, col)], inclusive), "venue-turns")
+
+    both = trades.where(F.col("topic").isin(*VENUES.values())).select(*ORDER, "symbol", "price")
+    t = scan(add_buckets(both, ["symbol"], ORDER[0], bucket_rows), "_before", "last", F.col("topic"))
+    t = t.withColumn("_turn", (~F.col("_before").eqNullSafe(F.col("topic"))).cast("long"))
+    t = scan(t, "_turns", "sum", F.col("_turn")).withColumn("_turns", F.coalesce("_turns", F.lit(0)))
+    t = scan(t, "_at_repeat", "last", F.when(F.col("_turn") == 0, F.col("_turns")))
+    waits = F.coalesce((F.col("_turns") - F.col("_at_repeat")) % 2 == 0, F.col("_turns") % 2 == 1)
+    t = t.withColumn("_answers", (waits & (F.col("_turn") == 1)).cast("long"))
+    t = scan(t, "_round", "sum", F.col("_answers"), inclusive=True)
+    answers = t.where("_answers = 1").select(
+        "symbol", (F.col("_round") - 1).alias("_round"), F.col("partition").alias("answer_partition"),
+        F.col("offset").alias("answer_offset"), F.col("price").alias("answer_price"), F.col("arrival").alias("_answered"))
+    return t.where("_answers = 0").join(answers, ["symbol", "_round"]).select(
+        "topic", "partition", "offset", "symbol", "price", "answer_partition", "answer_offset", "answer_price",
+        (F.unix_micros("_answered") - F.unix_micros("arrival")).alias("wait_us"))
+
+
+def venue_response_pairs(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Which venue leads, and how fast the other follows."""
+    return responses(staged_trades(spark, base_dir))
+
+
 def venue_running_quotes(spark: SparkSession, base_dir: str) -> DataFrame:
     return running_quotes(staged_trades(spark, base_dir))
 
