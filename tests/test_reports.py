@@ -6,6 +6,7 @@ import statistics
 from collections import defaultdict
 from datetime import datetime, timedelta, timezone
 
+import numpy as np
 import pytest
 
 from compare import data_dir
@@ -177,3 +178,28 @@ def test_broken_links(spark):
                                "page_id long, url string, fetched_at timestamp, status int, content_type string, html string")
     found = sorted((r.position, r.target, r.status) for r in crawl.broken_links(df).collect())
     assert found == [(0, "https://a.test/gone?q=1", 404), (1, "https://a.test/moved", 301), (4, "https://a.test/gone?q=1", 404)]
+
+
+def test_ranks_solve_their_equations(spark):
+    pages = read_table(spark, data_dir("sf0.001"), "fetched_pages")
+    found = {r.url: r for r in crawl.rank_by_links(pages).collect()}
+    edges = {(r.src, r.dst) for r in crawl.link_edges(pages).collect() if r.src != r.dst}
+    fetched = {r.url.split("#")[0] for r in pages.collect()}
+    urls = sorted(fetched | {b for _, b in edges})
+    assert sorted(found) == urls
+    place, n = {u: i for i, u in enumerate(urls)}, len(urls)
+    out = np.bincount([place[a] for a, _ in edges], minlength=n)
+    moves = np.where(out == 0, 1 / n, np.zeros((n, n)))
+    for a, b in edges:
+        moves[place[b], place[a]] = 1 / out[place[a]]
+    ranks = np.linalg.solve(np.eye(n) - 0.85 * moves, np.full(n, 0.15 / n))
+    assert [found[u].rank for u in urls] == pytest.approx(list(ranks), rel=1e-5)
+    assert [found[u].in_links for u in urls] == [sum(b == u for _, b in edges) for u in urls]
+    assert {u for u in urls if found[u].fetched} == fetched
+
+
+def test_ranks_of_pages_without_links(spark):
+    schema = "page_id long, url string, fetched_at timestamp, status int, content_type string, html string"
+    one = spark.createDataFrame([(1, "https://a.test/", T0, 200, "text/html", "<p>")], schema)
+    assert [tuple(r) for r in crawl.rank_by_links(one).collect()] == [("https://a.test/", 1.0, 0, True)]
+    assert crawl.rank_by_links(one.limit(0)).count() == 0

@@ -6,7 +6,15 @@ from collections import Counter
 
 import pytest
 
-from tidemark.plans.retrieval import apply_model, embed_items, similar_pairs, success_rate
+from tidemark.plans.retrieval import (
+    apply_model,
+    assemble_prompts,
+    embed_items,
+    few_shot,
+    related_items,
+    similar_pairs,
+    success_rate,
+)
 
 
 def cosine(a, b):
@@ -59,3 +67,23 @@ def test_model_runs_once_per_prompt_and_uses_cache(spark):
     cache = out.where("error is null").select("prompt_hash", "answer", "error").distinct()
     again = {r.run_id: r.cached for r in apply_model(prompts, model, cache=cache).collect()}
     assert again == {1: True, 2: True, 3: False, 4: True}
+
+
+def test_prompts_hold_tables_definitions_background_and_examples(spark):
+    """Questions, corpus and catalog are made up for the test."""
+    runs = spark.createDataFrame([(1, "monthly sales by shop", "db"), (2, "zebra", "db")], "run_id long, question string, database string")
+    docs = spark.createDataFrame([("db", "s", "sales", "columns of sales")],
+                                 "table_catalog string, table_schema string, table_name string, doc string")
+    corpus = spark.createDataFrame(
+        [("a-ddl", "ddl", "create table sales (shop int)"), ("b-ddl", "ddl", "create table staff (id int)"),
+         ("c-doc", "documentation", "A shop is closed on Sundays"),
+         ("d-sql", "sql", '{"question": "monthly sales by each shop", "sql": "select 1"}')],
+        "id string, training_data_type string, content string")
+    out = assemble_prompts(runs, docs, few_shot(runs, corpus), related_items(runs, corpus))
+    first, second = (r.messages for r in out.orderBy("run_id").collect())
+    assert [(m.role, m.content) for m in first[1:]] == [
+        ("user", "monthly sales by each shop"), ("assistant", "select 1"), ("user", "monthly sales by shop")]
+    system = first[0].content
+    places = [system.index(x) for x in ("columns of sales", "create table sales", "closed on Sundays", "Answer with one")]
+    assert places == sorted(places) and "staff" not in system
+    assert len(second) == 2 and "create table" not in second[0].content and "columns of sales" in second[0].content

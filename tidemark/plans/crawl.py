@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.plans.pages import html_pages, latest_fetches, page_links
-from tidemark.session import ensure_checkpoints
+from tidemark.session import ensure_checkpoints, staged, unstage
 from tidemark.sources.tables import read_table
 
 
@@ -61,6 +61,38 @@ def broken_links(pages: DataFrame) -> DataFrame:
         "page_id", "position", "page_url", "href", "target", "status")
 
 
+def rank_by_links(pages: DataFrame, damping: float = 0.85, tolerance: float = 1e-6, steps: int = 5) -> DataFrame:
+    """Every known URL with its share of a reader who follows links, and with `1 - damping` starts anew anywhere.
+
+    A reader at a URL without links starts anew too.  Starting anew gives every
+    URL the same, so it is enough to add up what an equal start passes on along
+    the links, link by link, and to scale the sums to 1 at the end.  It ends
+    when what is passed on adds less than `tolerance` of any URL's sum.  Each
+    step is one aggregate by URL; every `steps` steps the sums are staged.
+    """
+    edges = staged(link_edges(pages).where("src != dst"), "rank-links")
+    fetched = pages.select(_no_fragment(F.col("url")).alias("url")).where("url is not null").distinct()
+    known = fetched.withColumn("fetched", F.lit(True)).unionByName(edges.select(F.col("dst").alias("url"), F.lit(False).alias("fetched")))
+    targets = edges.groupBy(F.col("src").alias("url")).agg(F.collect_list("dst").alias("targets"))
+    nodes = staged(known.groupBy("url").agg(F.max("fetched").alias("fetched"), F.count_if(~F.col("fetched")).alias("in_links"))
+                   .join(targets, "url", "left"), "rank-urls")
+    links = nodes.select("url", F.coalesce("targets", F.array().cast("array<string>")).alias("targets"))
+    now = staged(nodes.select("url", F.lit(1.0).alias("sum"), F.lit(1.0).alias("passed")), "rank-sums")
+    while (now.agg(F.max(F.col("passed") / F.col("sum"))).first()[0] or 0) > tolerance:
+        after = now
+        for _ in range(steps):
+            share = F.try_divide(F.col("passed") * damping, F.size("targets"))
+            kept = F.array(F.struct(F.col("url"), F.col("sum"), F.lit(0.0).alias("passed")))
+            given = F.transform("targets", lambda t: F.struct(t.alias("url"), share.alias("sum"), share.alias("passed")))
+            after = (after.join(links, "url").select(F.inline(F.concat(kept, given)))
+                     .groupBy("url").agg(F.sum("sum").alias("sum"), F.sum("passed").alias("passed")))
+        after = staged(after, "rank-sums")
+        unstage(now)
+        now = after
+    total = now.select(F.sum("sum")).scalar()
+    return now.join(nodes, "url").select("url", (F.col("sum") / total).alias("rank"), "in_links", "fetched")
+
+
 def _url_score(url, keywords):
     low = F.lower(url)
     share = sum((F.when(low.contains(k), 1.0).otherwise(0.0) for k in keywords), F.lit(0.0)) / len(keywords)
@@ -112,3 +144,7 @@ def link_best_first(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def site_link_audit(spark: SparkSession, base_dir: str) -> DataFrame:
     return broken_links(read_table(spark, base_dir, "fetched_pages"))
+
+
+def link_rank(spark: SparkSession, base_dir: str) -> DataFrame:
+    return rank_by_links(read_table(spark, base_dir, "fetched_pages"))

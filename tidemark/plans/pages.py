@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 
 from tidemark.functions import html as H
 from tidemark.functions.trades import parse_iso_instant
+from tidemark.session import staged
 from tidemark.sources.tables import read_table
 
 PAGE_COLUMNS = ["url", "page_id", "fetched_at", "status", "content_type", "html"]
@@ -255,7 +256,8 @@ def pages_citations(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def blocks_bm25(spark: SparkSession, base_dir: str) -> DataFrame:
-    return bm25(page_blocks(_pages(spark, base_dir)), "kor lum ren")
+    # The scores read the blocks several times; staged, each page is parsed once.
+    return bm25(staged(page_blocks(_pages(spark, base_dir)), "page-blocks"), "kor lum ren")
 
 
 def blocks_cosine(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -114,17 +114,33 @@ def few_shot(runs: DataFrame, corpus: DataFrame, k: int = 3, threshold: float =
                                              "similarity", "example_question", "example_sql")
 
 
+def related_items(runs: DataFrame, corpus: DataFrame, k: int = 3, threshold: float = 0.1) -> DataFrame:
+    """Per run and kind, the k stored DDL and documentation items nearest to the question.
+
+    Such texts share few words with a question, so the threshold is low; it
+    only keeps out items that have next to nothing to do with it.
+    """
+    items = corpus.where(F.col("training_data_type").isin("ddl", "documentation"))
+    pairs = similar_pairs(runs, "run_id", "question", items, "id", "content", threshold).join(items, "id")
+    w = Window.partitionBy("run_id", "training_data_type").orderBy(F.desc("similarity"), F.col("id"))
+    return pairs.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k).select(
+        "run_id", "training_data_type", F.col("rank").cast("int").alias("rank"), "content")
+
+
 # Prompts -------------------------------------------------------------------
 
 DEFAULT_SYSTEM = "You write SQL for the question, using only the context below."
 DEFAULT_GUIDELINES = "Answer with one SQL statement and no explanation."
 
 
-def assemble_prompts(runs: DataFrame, docs: DataFrame, examples: DataFrame,
+def assemble_prompts(runs: DataFrame, docs: DataFrame, examples: DataFrame, related: DataFrame,
                      system: str = DEFAULT_SYSTEM, guidelines: str = DEFAULT_GUIDELINES,
                      max_tokens: int = 14000) -> DataFrame:
-    """Chat messages per run: system text with the packed table docs and the
-    guidelines, each example as a user/assistant pair, then the question."""
+    """Chat messages per run: a system text, each example as a user/assistant pair, then the question.
+
+    The system text holds the packed table docs, the `related` DDL and
+    documentation (see `related_items`) if there is any, and the guidelines.
+    """
     packed = pack_context(runs, docs, max_tokens).join(
         docs.select("table_schema", "table_name", F.col("table_catalog").alias("_cat"), "doc"),
         ["table_schema", "table_name"])
@@ -132,8 +148,18 @@ def assemble_prompts(runs: DataFrame, docs: DataFrame, examples: DataFrame,
     ctx = packed.groupBy("run_id").agg(F.array_sort(F.collect_list(F.struct("rank", "doc"))).alias("_d"))
     ctx = ctx.select("run_id", F.array_join(F.transform("_d", lambda x: x["doc"]), "\n\n").alias("_tables"))
     ex = examples.groupBy("run_id").agg(F.array_sort(F.collect_list(F.struct("rank", "example_question", "example_sql"))).alias("_e"))
-    r = runs.select("run_id", "question").join(ctx, "run_id", "left").join(ex, "run_id", "left")
+    def of_kind(kind):
+        ranked = F.array_sort(F.collect_list(F.when(F.col("training_data_type") == kind, F.struct("rank", "content"))))
+        return F.array_join(F.transform(ranked, lambda x: x["content"]), "\n\n").alias(f"_{kind}")
+
+    def section(title, text):
+        return F.when(F.length(text) > 0, F.concat(F.lit(f"\n==={title} \n"), F.col(text))).otherwise(F.lit(""))
+
+    stored = related.groupBy("run_id").agg(of_kind("ddl"), of_kind("documentation"))
+    r = (runs.select("run_id", "question").join(ctx, "run_id", "left").join(ex, "run_id", "left")
+         .join(stored, "run_id", "left"))
     sys_text = F.concat(F.lit(system), F.lit("\n===Tables \n"), F.coalesce(F.col("_tables"), F.lit("")),
+                        section("Table definitions", "_ddl"), section("Background", "_documentation"),
                         F.lit("\n===How to answer \n"), F.lit(guidelines))
 
     def msg(role, content):
@@ -220,4 +246,4 @@ def prompt_assemble(spark: SparkSession, base_dir: str) -> DataFrame:
     runs = read_table(spark, base_dir, "query_runs")
     corpus = corpus_from_requests(read_table(spark, base_dir, "train_requests"))
     docs = schema_docs(read_table(spark, base_dir, "schema_columns"))
-    return assemble_prompts(runs, docs, few_shot(runs, corpus))
+    return assemble_prompts(runs, docs, few_shot(runs, corpus), related_items(runs, corpus))
