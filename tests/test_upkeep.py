@@ -1,11 +1,14 @@
-"""Table steps leave the same rows when they run twice; all rows are made up."""
+"""Table steps leave the same rows when they run twice; rows built here are made up."""
 
 from datetime import datetime, timezone
 
 from pyspark.sql import functions as F
 
+from compare import data_dir
 from tidemark.plans import upkeep
+from tidemark.plans.corpus import whole_corpus
 from tidemark.sources import keyed_table
+from tidemark.sources.tables import read_table
 
 
 def at(minute):
@@ -59,3 +62,10 @@ def test_candles_are_replaced(spark, tmp_path):
     upkeep.store_candles(old, str(tmp_path / "c"))
     for _ in range(2):
         assert sorted(r.close for r in upkeep.store_candles(new, str(tmp_path / "c")).collect()) == [2.0, 9.0]
+
+
+def test_whole_corpus_is_stored_once(spark, tmp_path):
+    tables = [read_table(spark, data_dir("sf0.001"), t) for t in ("train_requests", "query_runs", "schema_columns")]
+    for _ in range(2):
+        stored = upkeep.store_whole_corpus(*tables, str(tmp_path / "corpus"), str(tmp_path / "aside"))
+        assert rows(stored) == rows(whole_corpus(*tables))

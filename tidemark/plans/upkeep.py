@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.timewin import to_micros
-from tidemark.plans.corpus import corpus_from_requests, feedback_items, request_rejects
+from tidemark.plans.corpus import corpus_from_requests, feedback_items, request_rejects, whole_corpus
 from tidemark.plans.indicators import branch
 from tidemark.plans.messages import MESSAGE_COLUMNS
 from tidemark.plans.pages import latest_fetches, merge_latest
@@ -28,6 +28,12 @@ def store_answers(runs: DataFrame, corpus: str) -> DataFrame:
     return keyed_table.merge(feedback_items(runs), corpus, ["id"])
 
 
+def store_whole_corpus(requests: DataFrame, runs: DataFrame, columns: DataFrame, corpus: str, set_aside: str) -> DataFrame:
+    """Merge the items of all sources into a corpus that names the sources of each item."""
+    keyed_table.merge(request_rejects(requests), set_aside, ["request_id"])
+    return keyed_table.merge(whole_corpus(requests, runs, columns), corpus, ["id"])
+
+
 def delete_from_corpus(ids: DataFrame, corpus: str) -> DataFrame | None:
     return keyed_table.remove(ids, corpus, ["id"])
 
