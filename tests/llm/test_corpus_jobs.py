@@ -206,6 +206,21 @@ def test_main_text_of_pages(spark):
     assert texts[6] == "just text"
 
 
+def test_wrappers_and_titled_sections_stay_in_the_main_text():
+    long = "This is a sentence of the article, with commas, and an end. " * 4
+    body = long.strip()
+    text = f"<p>{long}</p><p>{long}</p>"
+    for wrapper in ('div class="content has-sidebar"', 'article class="post comments-open"', 'div class="banner-page"', 'div id="menu"'):
+        tag = wrapper.split()[0]
+        page = f"<body><{wrapper}>{text}<div class=sidebar><p>Latest, and more.</p></div></{tag}><div class=comments>{text * 9}</div>"
+        assert main_text.main_text(page) == f"{body}\n{body}", wrapper
+    page = f"""<article>{text}<section id="related-work"><h2>2. Related work</h2><p>{long}</p></section>
+      <section id="social-impact"><h2>Social impact</h2><p>Small.</p></section><h2 id="login">How to log in</h2><p>{long}</p>
+      <div id="related"><h3>Related</h3><ul><li><a href=a>Another article</a></ul></div><div class="share">Share this.</div></article>"""
+    assert main_text.main_text(page) == "\n".join(
+        [body, body, "2. Related work", body, "Social impact", "Small.", "How to log in", body])
+
+
 def test_quality_counts(spark, docs):
     rows = {}
     for r in fertility.judge(docs.where("doc_id is not null").dropDuplicates(["doc_id"]).withColumn("kept", F.lit(1))).collect():

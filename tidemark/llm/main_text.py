@@ -6,7 +6,9 @@ taken per path: articles have long, punctuated blocks, menus and notices do not.
 Each path's figures are smoothed with those of its siblings, fused into one
 score, and paths with a good share of the best score are content.  What else
 lies in the content's own container (headings, lists, tables) belongs to it.
-Elements that never hold content, by tag or by class, take no part.
+Elements whose tag never holds content take no part.  A class or id such as
+"sidebar" is only a hint: the element takes no part unless its text shows that
+it is a wrapper around the article or one of the article's titled sections.
 """
 
 from __future__ import annotations
@@ -28,7 +30,7 @@ THRESHOLD = 0.2  # of the best path's score
 
 TAG = re.compile(r"""<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']++|"[^"]*+"|'[^']*+')*+)>""")
 LOOSE_TAG = re.compile(r"<(/?)([a-zA-Z][^\s/>]*)([^>]*)>?")
-NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.I)
+NAMES = re.compile(r"""\b(class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.I)
 PUNCTUATION = re.compile(r"[.,;:!?…。、！？]")
 
 RAW = {"script", "style", "textarea", "title", "noscript", "iframe", "template", "svg", "math", "object", "select"}
@@ -37,18 +39,54 @@ INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "cite", "code", "data", "del",
           "label", "mark", "q", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var"}
 #: Elements that hold no article text.
 OUTSIDE = {"nav", "footer", "aside", "form", "button", "dialog", "menu", "head"}
-#: Words in a class, id or role that mark such elements.
+#: Words in a class, id or role that hint at such elements.
 OUTSIDE_WORDS = {
     "ad", "ads", "advert", "adverts", "advertisement", "banner", "breadcrumb", "breadcrumbs", "comment", "comments", "consent",
     "cookie", "cookies", "disqus", "footer", "gdpr", "login", "menu", "modal", "nav", "navbar", "navigation", "newsletter",
     "notice", "pagination", "popup", "promo", "promotion", "related", "replies", "share", "sharing", "sidebar", "signup",
     "social", "sponsor", "sponsored", "subscribe", "toolbar", "widget"}
+#: What readers write; it can be longer than the article.
+REPLIES = {"comment", "comments", "disqus", "replies"}
+#: With one of these, a class tells the state of a page or its layout ("has-sidebar", "comments-open").
+STATES = {"has", "with", "without", "no", "open", "closed", "enabled", "disabled", "layout"}
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
+RUNNING = 80  # characters outside links that make a punctuated block running text
 #: Opening one of these ends an open element named here.
 ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"},
         "option": {"option"}}
 SCOPES = {"ul", "ol", "dl", "table", "article", "section", "main", "div", "body"}
 
 
+def words_of(text: str) -> list[str]:
+    return [w for w in re.split(r"[^a-z0-9]+", text.lower()) if w]
+
+
+@dataclass(frozen=True)
+class Hint:
+    """An element whose class or id holds some of `OUTSIDE_WORDS`."""
+
+    element: int
+    parent: int
+    tag: str
+    words: frozenset[str]
+    title: tuple[str, ...]  # the words of its id if its class gives no hint
+
+    @property
+    def group(self) -> tuple:
+        """Elements of one parent with equal hints are judged together."""
+        return self.parent, self.tag, self.words
+
+
+def hint(tag: str, names: list[tuple[str, str]], element: int, parent: int) -> Hint | None:
+    classes = [set(words_of(x)) for kind, value in names if kind == "class" for x in value.split()]
+    told = {w for ws in classes if not ws & STATES for w in ws & OUTSIDE_WORDS}
+    title = [w for kind, value in names if kind == "id" for w in words_of(value)]
+    by_id = set() if tag in HEADINGS or set(title) & STATES else set(title) & OUTSIDE_WORDS
+    if tag == "body" or not told | by_id:
+        return None
+    return Hint(element, parent, tag, frozenset(told | by_id), () if told else tuple(title))
+
+
 @dataclass
 class Block:
     path: tuple[str, ...]
@@ -56,6 +94,12 @@ class Block:
     text: str
     linked: int  # characters inside links
     outside: bool
+    hints: tuple[Hint, ...] = ()  # of the elements on the path
+
+    @property
+    def running(self) -> int:
+        """Its length if it is running text: long, punctuated and mostly outside links."""
+        return len(self.text) if len(self.text) - 2 * self.linked >= RUNNING and PUNCTUATION.search(self.text) else 0
 
 
 @dataclass
@@ -63,7 +107,7 @@ class _Page:
     """Open elements while a page is read, and its finished blocks."""
 
     blocks: list[Block] = field(default_factory=list)
-    path: list[tuple[str, int, bool]] = field(default_factory=list)
+    path: list[tuple[str, int, bool, Hint | None]] = field(default_factory=list)
     parts: list[str] = field(default_factory=list)
     linked: int = 0
     in_link: bool = False
@@ -72,8 +116,8 @@ class _Page:
     def end_block(self) -> None:
         text = " ".join(html.unescape("".join(self.parts)).split())
         if text:
-            tags, numbers, outside = zip(*self.path) if self.path else ((), (), ())
-            self.blocks.append(Block(tags, numbers, text, self.linked, any(outside)))
+            tags, numbers, outside, hints = zip(*self.path) if self.path else ((), (), (), ())
+            self.blocks.append(Block(tags, numbers, text, self.linked, any(outside), tuple(filter(None, hints))))
         self.parts, self.linked = [], 0
 
     def add(self, text: str) -> None:
@@ -90,10 +134,13 @@ class _Page:
             elif name in SCOPES:
                 break
         self.opened += 1
-        words = {w for m in NAMES.findall(attributes) for w in re.split(r"[^a-z0-9]+", m.lower()) if w}
+        names = [(kind.lower(), value.strip("\"'")) for kind, value in NAMES.findall(attributes)]
         inner = any(t.split(".")[0] in ("article", "main") for t, *_ in self.path)
-        outside = tag in OUTSIDE or (tag == "header" and not inner) or (tag != "body" and bool(words & OUTSIDE_WORDS))
-        self.path.append((".".join([tag, *sorted(words)]), self.opened, outside))
+        roles = {w for kind, value in names if kind == "role" for w in words_of(value)}
+        outside = tag in OUTSIDE or (tag == "header" and not inner) or (tag != "body" and bool(roles & OUTSIDE_WORDS))
+        parent = self.path[-1][1] if self.path else 0
+        path_tag = ".".join([tag, *sorted({w for _, value in names for w in words_of(value)})])
+        self.path.append((path_tag, self.opened, outside, hint(tag, names, self.opened, parent)))
 
     def close(self, tag: str) -> None:
         self.end_block()
@@ -146,6 +193,45 @@ def blocks(source: str) -> list[Block]:
     return page.blocks
 
 
+def without_hinted(found: list[Block]) -> list[Block]:
+    """Drop the elements with a hint, except those that their text shows to be content.
+
+    Content is what wraps elements with most of the page's running text.
+    Replies can be longer than the article, so they count only if no other text
+    runs.  A section whose id repeats its title is content too, unless it lists
+    links.
+    """
+    inside: dict[Hint, list[Block]] = defaultdict(list)
+    for b in found:
+        for h in b.hints:
+            inside[h].append(b)
+    if not inside:
+        return found
+    articles = [b for b in found if b.running and not any(h.words & REPLIES for h in b.hints)]
+    running = articles or [b for b in found if b.running]
+    held: dict[tuple, int] = defaultdict(int)
+    for b in running:
+        for h in b.hints:
+            if b.elements[-1] != h.element:
+                held[h.group] += b.running
+    total = sum(b.running for b in running)
+
+    def is_content(h: Hint, own: list[Block]) -> bool:
+        if h.title and _is_title(h.title, own[0].text):
+            return 2 * sum(b.linked for b in own) <= sum(len(b.text) for b in own)
+        return 2 * held[h.group] > total
+
+    dropped = {h for h, own in inside.items() if not is_content(h, own)}
+    return [b for b in found if dropped.isdisjoint(b.hints)]
+
+
+def _is_title(words: tuple[str, ...], text: str) -> bool:
+    """Whether an id was made from a title; a section number or a count may tell them apart."""
+    title = tuple(words_of(text[:1000]))
+    bare = tuple(words_of(re.sub(r"^\d+\.[\d.]*\s", "", text[:1000])))
+    return words in (title, bare) or (words[-1].isdigit() and words[:-1] in (title, bare))
+
+
 def path_scores(found: list[Block]) -> dict[tuple[str, ...], float]:
     """A score per tag path: mean text length x mean punctuation, each smoothed over siblings."""
     figures: dict[tuple, list[float]] = defaultdict(lambda: [0, 0, 0])
@@ -167,7 +253,7 @@ def path_scores(found: list[Block]) -> dict[tuple[str, ...], float]:
 
 def main_text(source: str | None) -> str:
     """The article of a page, a line per block; empty if there is none."""
-    found = [b for b in blocks(source or "") if not b.outside]
+    found = without_hinted([b for b in blocks(source or "") if not b.outside])
     if not found:
         return ""
     scores = path_scores(found)
