@@ -237,6 +237,24 @@ def test_quality_counts(spark, docs):
     assert fertility.judge(empty(spark)).count() == 0
 
 
+ENGLISH = ("the people of this country have always been interested in history and they often write about government music "
+           "water school children before another question would think through place world year because between important").split()
+SPANISH = ("los vecinos del pueblo siempre quieren hablar sobre la cosecha aunque algunos prefieren quedarse en casa mientras "
+           "llueve porque entonces las calles se llenan de barro y nadie puede caminar hasta el mercado").split()
+AMHARIC = "ሰላም ለሁሉም ሰው ዛሬ ወደ ገበያ ሄደን ብዙ ፍራፍሬ እና አትክልት ገዛን ከዚያም ቤት ተመልሰን ምግብ አብስለን በላን ልጆች ትምህርት ቤት ናቸው".split()
+
+
+@pytest.mark.parametrize("labelled", [True, False])
+def test_good_text_of_every_language_is_kept(spark, labelled):
+    """Sentences of shuffled words, made up for the test."""
+    rng = np.random.default_rng(5)
+    rows = [(i, " ".join(rng.choice(words, 90)), lang if labelled and i % 4 else None)
+            for i in range(240) for words, lang in [((ENGLISH, "en"), (ENGLISH, "en"), (SPANISH, "es"), (AMHARIC, "am"))[i // 4 % 4]]]
+    shouting = [(900, " ".join("#%$&*|<>"[i % 8] * (1 + i % 5) + str(i) for i in range(90)), None)]
+    df = spark.createDataFrame(rows + shouting, "doc_id long, text string, lang string")
+    assert {r.doc_id for r in fertility.judge(df).where("not kept").collect()} == {900}
+
+
 def test_languages_are_told_apart(spark):
     letters = {"aa": "abcdefg", "bb": "efghijk", "cc": "éèöüñab"}
     rows = [(i, prose(i, 12, letters[lang]), lang) for i in range(600) for lang in [sorted(letters)[i % 3]]]

@@ -3,14 +3,18 @@
 A vocabulary made for natural language cuts it into long pieces.  Junk shows:
 shouting and symbol noise fall into short pieces (few characters per token),
 foreign bytes into byte tokens, and endless repetition has little entropy.
-How long the pieces of good text are depends on its language, so the band for
-characters per token lies around the median of the language, taken over all
-documents.
+What good text measures depends on its language: the vocabulary knows some
+languages well and spells others in bytes.  So the bands lie around the medians
+of the language, taken over all documents.  A document without a language gets
+the one that its subwords tell, as learned from the others; if they tell none,
+it is compared with the documents in its script.
 """
 
 from __future__ import annotations
 
 import os
+import unicodedata
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -19,6 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.llm.language_id import LanguageModel, fit, sample
 from tidemark.session import staged
 from tidemark.sources.tables import read_table
 
@@ -31,12 +36,33 @@ MEASURES = {"n_words": "long", "word_chars": "long", "n_symbols": "long", "n_dup
 
 @dataclass(frozen=True)
 class Bands:
-    """What a text may measure; chars per token relative to its language's median."""
+    """What a text may measure, relative to the medians of its language."""
 
     least_chars: float = 0.88
+    least_chars_in_script: float = 0.45  # languages of one script differ by a factor of two
     most_chars: float = 3.0
-    most_bytes: float = 0.2
+    most_bytes: float = 0.2  # above the median
     least_entropy: float = 4.5  # bits; ordinary text of 50 words has over 5
+    least_entropy_share: float = 0.6  # of the median, where that is less: bytes repeat more than words
+
+
+def script(text: str) -> str | None:
+    """The script of most letters, by their Unicode names; None without letters."""
+    found: Counter[str] = Counter()
+    for c, n in Counter(text).items():
+        if c.isalpha():
+            found[unicodedata.name(c, "UNNAMED").split()[0]] += n
+    return min(found, key=lambda x: (-found[x], x)) if found else None
+
+
+def guessed_language(text: str, model: LanguageModel) -> tuple[str | None, str | None]:
+    """(language, None) if the model tells it, else (None, script)."""
+    own = script(text)
+    if own and model.langs:
+        p = model.scores(text)
+        if p.max() >= model.limit:
+            return model.langs[int(p.argmax())], None
+    return None, own
 
 
 def chunks(texts: list[str], chars: int = CHUNK_CHARS) -> Iterator[list[str]]:
@@ -92,8 +118,8 @@ def measure(texts: list[str], model) -> list[tuple]:
     return rows
 
 
-def measured(df: DataFrame, text: str, model_file: str) -> DataFrame:
-    """Replace `text` by its `MEASURES`; null counts as empty."""
+def measured(df: DataFrame, text: str, lang: str, model_file: str, languages: LanguageModel) -> DataFrame:
+    """Replace `text` by its `MEASURES`, `__lang` and, without a language, `__script`; null counts as empty."""
     with open(model_file, "rb") as f:
         proto = f.read()  # half a megabyte, sent along with the tasks
     df = df.drop(*MEASURES)
@@ -105,13 +131,15 @@ def measured(df: DataFrame, text: str, model_file: str) -> DataFrame:
         for batch in batches:
             texts = [x or "" for x in batch.column(text).to_pylist()]
             rows = [row for part in chunks(texts) for row in measure(part, model)]
+            labels = batch.column(lang).to_pylist()
+            groups = [guessed_language(t, languages) if x is None else (x, None) for t, x in zip(texts, labels)]
             kept = batch.drop_columns([text])
             yield pa.RecordBatch.from_arrays(
-                [*kept.columns, *(pa.array(c, pa.int64() if MEASURES[n] == "long" else pa.float64())
+                [*kept.columns, *(pa.array([g[i] for g in groups], pa.string()) for i in (0, 1)), *(pa.array(c, pa.int64() if MEASURES[n] == "long" else pa.float64())
                                   for n, c in zip(MEASURES, zip(*rows) if rows else [()] * len(MEASURES)))],
-                names=[*kept.schema.names, *MEASURES])
+                names=[*kept.schema.names, "__lang", "__script", *MEASURES])
 
-    schema = df.drop(text).schema
+    schema = df.drop(text).schema.add("__lang", "string").add("__script", "string")
     for name, kind in MEASURES.items():
         schema = schema.add(name, kind)
     return df.mapInArrow(run, schema)
@@ -122,8 +150,8 @@ def judge(df: DataFrame, text: str = "text", lang: str = "lang", model_file: str
     """Replace `text` by its `MEASURES`, `base_failed` and `kept` (never null).
 
     base_failed: under 50 words, or over half of them in repeated 3-word
-    windows.  kept: the rest that lies within `bands`.  Documents of a null
-    language form a group of their own.  A null text counts as empty and fails.
+    windows.  kept: the rest that lies within `bands`.  A text without a
+    language and without letters is not kept.  A null text counts as empty and fails.
     An empty table gives an empty result.  Clashing columns are replaced.
 
     model_file: a SentencePiece model with byte fallback; by default
@@ -131,14 +159,22 @@ def judge(df: DataFrame, text: str = "text", lang: str = "lang", model_file: str
     """
     model_file = model_file or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
-    rows = staged(measured(df.drop("base_failed", "kept"), text, model_file).withColumn("base_failed", failed), "fertility")
-    usual = (rows.where(~F.col("base_failed")).groupBy(F.col(lang).alias("__lang"))
-             .agg(F.percentile_approx("chars_per_token", 0.5, 1_000).alias("__median")))
-    ratio = F.col("chars_per_token") / F.col("__median")
-    good = (ratio.between(bands.least_chars, bands.most_chars) & (F.col("byte_share") <= bands.most_bytes)
-            & (F.col("token_entropy") >= bands.least_entropy))
-    return (rows.join(usual, F.col(lang).eqNullSafe(F.col("__lang")), "left")
-            .withColumn("kept", ~F.col("base_failed") & F.coalesce(good, F.lit(False))).drop("__lang", "__median"))
+    df = df.drop("base_failed", "kept")
+    unlabelled = not df.where(F.col(lang).isNull()).isEmpty()
+    languages = fit(sample(df, text, lang, text) if unlabelled else [])
+    rows = staged(measured(df, text, lang, model_file, languages).withColumn("base_failed", failed), "fertility")
+    measures = ("chars_per_token", "byte_share", "token_entropy")
+    usual = (rows.where(~F.col("base_failed")).groupBy(F.col("__lang").alias("__l"), F.col("__script").alias("__s"))
+             .agg(*(F.percentile_approx(m, 0.5, 1_000).alias(f"__{m}") for m in measures))
+             .where(F.coalesce("__l", "__s").isNotNull()))
+    ratio = F.col("chars_per_token") / F.col("__chars_per_token")
+    least = F.when(F.col("__script").isNull(), bands.least_chars).otherwise(bands.least_chars_in_script)
+    least_entropy = F.least(F.lit(bands.least_entropy), bands.least_entropy_share * F.col("__token_entropy"))
+    good = (ratio.between(least, bands.most_chars) & (F.col("byte_share") <= F.col("__byte_share") + bands.most_bytes)
+            & (F.col("token_entropy") >= least_entropy))
+    return (rows.join(usual, F.col("__lang").eqNullSafe(F.col("__l")) & F.col("__script").eqNullSafe(F.col("__s")), "left")
+            .withColumn("kept", ~F.col("base_failed") & F.coalesce(good, F.lit(False)))
+            .drop("__lang", "__script", "__l", "__s", *(f"__{m}" for m in measures)))
 
 
 def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:
