@@ -190,6 +190,19 @@ def test_neighbours_have_high_recall_and_exact_scores(spark):
     assert neighbours.search(df.limit(0), F.col("vec_id") % 20 == 0).count() == 0
 
 
+def test_isolated_queries_get_all_their_neighbours(spark):
+    rng = np.random.default_rng(6)
+    centres = rng.normal(size=(20, 32))
+    x = centres[np.arange(2000) % 20] + 0.01 * rng.normal(size=(2000, 32))
+    x[::400] = rng.normal(size=(5, 32))  # far from every cluster
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
+    found = Counter(r.query_id for r in neighbours.search(df, F.col("vec_id") % 10 == 0, k=20).collect())
+    assert found == {i: 20 for i in range(0, 2000, 10)}
+    few = neighbours.search(df.where("vec_id % 400 = 0"), F.col("vec_id") >= 0, k=20).collect()
+    assert Counter(r.query_id for r in few) == {i: 4 for i in range(0, 2000, 400)}
+
+
 def test_main_text_of_pages(spark):
     long = "This is a sentence of the article, with commas, and an end. " * 4
     page = f"""<!doctype html><head><title>T</title><script>var a = "<p>no</p>";</script></head><body>

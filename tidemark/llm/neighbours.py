@@ -8,7 +8,9 @@ axes in every table and is compared exactly with all vectors there.
 How many buckets it must probe depends on the data, so a pilot measures it: a
 few queries are answered exactly, and probes are added until their true
 neighbours are found.  Two rotations a table, which make finer buckets, are
-used when that leaves less to compare.  Buckets of any size are cut into blocks
+used when that leaves less to compare.  Queries far from all others may still
+find too few vectors; they search again with more probes, and at last
+everywhere.  Buckets of any size are cut into blocks
 that hold all their vectors, so a very common vector needs no large task.
 """
 
@@ -31,6 +33,7 @@ PILOT = 64
 PILOT_RECALL = 0.97
 BLOCK = 4096
 AXES = 24  # nearest axes of a rotation that probes of two rotations combine
+MORE_PROBES = 4  # times the probes, for queries that found fewer than k
 PROBE_COST = 64  # what one more probe costs, in compared vectors
 
 
@@ -157,8 +160,8 @@ def search(df: DataFrame, is_query, k: int = 20, key: str = "vec_id", vector: st
     Nearest is the largest inner product, in double precision; ties go to the
     smaller id.  Rows whose vector is null, zero, or has a null, NaN or
     infinite component take no part, nor do those of another length than most.
-    Rows with the same id as the query are the query's own.  With fewer than k
-    other rows, all that are found return.  An empty table gives an empty result.
+    Rows with the same id as the query are the query's own.  Every query gets k
+    rows, or all others if there are fewer.  An empty table gives an empty result.
     """
     v = F.col(vector)
     usable = (~F.exists(v, lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))) & F.exists(v, lambda x: x != 0)
@@ -193,7 +196,9 @@ def search(df: DataFrame, is_query, k: int = 20, key: str = "vec_id", vector: st
     members = (explode(members).join(sizes, "bucket")
                .select("bucket", F.pmod(F.xxhash64("vec_id"), F.col("blocks")).cast("int").alias("block"), "vec_id", "v"))
     parts = sizes.select("bucket", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"))
-    asked = explode(queries.mapInArrow(hashed(lambda x: tables.probes(x, probes)), out)).join(parts, "bucket")
+
+    def asked(queries: DataFrame, count: int) -> DataFrame:
+        return explode(queries.mapInArrow(hashed(lambda x: tables.probes(x, count)), out)).join(parts, "bucket")
 
     def compared(members: pa.Table, asked: pa.Table) -> pa.Table:
         if not members.num_rows or not asked.num_rows:
@@ -205,9 +210,31 @@ def search(df: DataFrame, is_query, k: int = 20, key: str = "vec_id", vector: st
             parts.append(nearest(matrix(part["v"], dims), part["vec_id"].to_numpy(), x, ids, k))
         return pa.table([np.concatenate(c) for c in zip(*parts)], schema=PAIRS)
 
-    pairs = members.groupBy("bucket", "block").cogroup(asked.groupBy("bucket", "block")).applyInArrow(
-        compared, "query_id long, vec_id long, score double")
-    return first_k(pairs, k)
+    def answers(members: DataFrame, asked: DataFrame) -> DataFrame:
+        pairs = members.groupBy("bucket", "block").cogroup(asked.groupBy("bucket", "block")).applyInArrow(
+            compared, "query_id long, vec_id long, score double")
+        return staged(first_k(pairs, k), "neighbours")
+
+    wanted = rows.select("vec_id").distinct().limit(k + 1).count() - 1
+
+    def lacking(found: DataFrame) -> DataFrame:
+        full = found.groupBy("query_id").count().where(F.col("count") >= wanted).select(F.col("query_id").alias("vec_id"))
+        return staged(queries.join(full, "vec_id", "left_anti"), "lacking-queries")
+
+    found = answers(members, asked(queries, probes))
+    if wanted < 1:
+        return found
+    most = 2 * tables.width if tables.depth == 1 else AXES * AXES
+    first_table = F.col("bucket") < 1 << 40  # each table holds every vector once
+    for everywhere in (False, True):
+        short = lacking(found)
+        if short.isEmpty():
+            break
+        again = (answers(members.where(first_table), short.crossJoin(parts.where(first_table))) if everywhere
+                 else answers(members, asked(short, min(most, MORE_PROBES * probes))))
+        done = found.join(short.select(F.col("vec_id").alias("query_id")).distinct(), "query_id", "left_anti")
+        found = done.select(again.columns).union(again)
+    return found
 
 
 def embedding_neighbours(spark: SparkSession, base_dir: str) -> DataFrame:
