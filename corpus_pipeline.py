@@ -2,7 +2,7 @@
 
 Each stage takes (spark, docs, folder of the input tables) and returns the
 documents it keeps, in the columns of `documents` (further columns are carried
-along); the last returns where each piece of text lies in the packed sequences.
+along); the last returns each piece of text with its place in the packed sequences.
 Nulls, empty texts, repeated rows and empty tables are treated as the operators
 define.  Between stages the result is
 written as Parquet, so a stage can be looked into, and a failed run costs one
@@ -18,8 +18,8 @@ from tidemark.llm.language_id import fit, identify, sample
 from tidemark.llm.line_dedup import drop_common_lines
 from tidemark.llm.mixing import mix
 from tidemark.llm.near_duplicates import without_near_duplicates
-from tidemark.llm.packing import pack
-from tidemark.llm.words import word_count
+from tidemark.llm.packing import LENGTHS, pack
+from tidemark.llm.words import word_count, word_pieces
 from tidemark.session import staged
 from tidemark.sources.tables import read_table
 
@@ -61,9 +61,19 @@ def weighted_sources(spark: SparkSession, docs: DataFrame, base_dir: str) -> Dat
 
 
 def packed_sequences(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Pack the documents into sequences of several permitted lengths."""
-    sizes = docs.select("doc_id", "source", word_count(F.col("text")).alias("words"))
-    return pack(sizes, F.col("words"), "doc_id")
+    """Pack the documents into sequences of several permitted lengths.
+
+    `text` holds the words of each piece and the white space after them, so the
+    pieces of a sequence, in the order of `bin_offset`, are its whole text.
+    """
+    texts = docs.select("doc_id", "text", F.xxhash64("text").alias("__hash"))
+    sizes = docs.select("doc_id", "source", F.xxhash64("text").alias("__hash"), word_count(F.col("text")).alias("words"))
+    packed = pack(sizes, F.col("words"), "doc_id")
+    pieces = (word_pieces(texts, "text", max(LENGTHS)).dropDuplicates(["doc_id", "__hash", "start"])
+              .select(F.col("doc_id").alias("__id"), F.col("__hash").alias("__of"), F.col("start").alias("__start"), "text"))
+    same = (F.col("doc_id").eqNullSafe(F.col("__id")) & (F.col("__hash") == F.col("__of")) & (F.col("start") == F.col("__start")))
+    return (packed.join(pieces, same, "left").withColumn("text", F.coalesce("text", F.lit("")))
+            .drop("__id", "__of", "__start", "__hash"))
 
 
 STAGES = [

@@ -49,6 +49,12 @@ def test_each_stage_takes_effect_and_keeps_the_columns(spark, docs):
     packed = corpus_pipeline.STAGES[-1][1](spark, after, "unused").collect()
     words = sum(len(r.text.split()) for r in seen["source mix"])
     assert sum(r.length for r in packed) == words
+    assert all(len(r.text.split()) == r.length for r in packed)
+    whole = {}
+    for r in sorted(packed, key=lambda r: (r.start, r.bin_id or 0, r.bin_offset or 0)):
+        whole.setdefault(r.doc_id, {})[r.start] = r.text
+    texts = {r.doc_id: r.text or "" for r in seen["source mix"]}
+    assert {i: "".join(parts.values()).strip() for i, parts in whole.items()} == {i: t.strip() for i, t in texts.items()}
 
 
 def test_an_empty_table_passes_through_every_stage(spark, docs):
