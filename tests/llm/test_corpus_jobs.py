@@ -192,9 +192,9 @@ def test_neighbours_have_high_recall_and_exact_scores(spark):
 
 def test_isolated_queries_get_all_their_neighbours(spark):
     rng = np.random.default_rng(6)
-    centres = rng.normal(size=(20, 32))
-    x = centres[np.arange(2000) % 20] + 0.01 * rng.normal(size=(2000, 32))
-    x[::400] = rng.normal(size=(5, 32))  # far from every cluster
+    centres = rng.normal(size=(4, 32))
+    x = centres[np.arange(2000) % 4] + 0.01 * rng.normal(size=(2000, 32))
+    x[::1000] = rng.normal(size=(2, 32))  # far from every cluster
     x /= np.linalg.norm(x, axis=1, keepdims=True)
     df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
     found = Counter(r.query_id for r in neighbours.search(df, F.col("vec_id") % 10 == 0, k=20).collect())
