@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from compare import data_dir
 from tidemark.plans.candles import candles_late, candles_stream_1m
-from tidemark.plans.trades import TRADE_COLUMNS, load_trades, trades_ingest
+from tidemark.plans.trades import TRADE_COLUMNS, load_trades, trades_ingest, trades_quarantine
 from tidemark.sources.record_log import LOG_SCHEMA, log_stream
 from tidemark.streaming.candles import start_candles
 from tidemark.streaming.ingest import ingest_batch, start_ingest
@@ -40,11 +40,34 @@ def test_ingest_resumes_without_loss_or_duplicates(spark, base):
     log = log.sort_by([("timestamp", "ascending"), ("offset", "ascending")])
     half = log.num_rows // 2
     _split_write(log.slice(0, half), src, 3)
-    start_ingest(log_stream(spark, src, max_files_per_trigger=1), out, rej, ckpt).awaitTermination()
+    counts = {}
+    start_ingest(log_stream(spark, src, max_files_per_trigger=1), out, rej, ckpt, on_batch=counts.__setitem__).awaitTermination()
     _split_write(log.slice(half), src, 3, start=3)
-    start_ingest(log_stream(spark, src, max_files_per_trigger=1), out, rej, ckpt).awaitTermination()
+    start_ingest(log_stream(spark, src, max_files_per_trigger=1), out, rej, ckpt, on_batch=counts.__setitem__).awaitTermination()
     got = spark.read.parquet(out)
     assert _rows(got, TRADE_COLUMNS) == _rows(trades_ingest(spark, base), TRADE_COLUMNS)
+    columns = ["topic", "partition", "offset", "arrival", "value", "reason"]
+    rejects = spark.read.parquet(rej)
+    assert _rows(rejects, columns) == _rows(trades_quarantine(spark, base), columns)
+    assert sorted(counts) == list(range(6))
+    total = {name: sum(c[name] for c in counts.values()) for name in counts[0]}
+    assert total["records"] == log.num_rows == total["kept"] + total["rejected"] + total["duplicates"]
+    assert (total["kept"], total["rejected"]) == (got.count(), rejects.count())
+
+
+def test_a_batch_reads_only_recent_keys(spark, base):
+    work = tempfile.mkdtemp(prefix="tidemark-recent-")
+    out, rej = os.path.join(work, "trades"), os.path.join(work, "rejects")
+    hour = F.floor(F.unix_seconds("timestamp") / 3600)
+    log = spark.read.schema(LOG_SCHEMA).parquet(os.path.join(base, "trade_log.parquet"))
+    last = log.agg(F.max(hour)).first()[0]
+    batch = log.where(hour == last)
+    kept = ingest_batch(batch, 0, out, rej)["kept"]
+    assert kept and ingest_batch(batch, 1, out, rej)["kept"] == 0
+    # The same keys under an hour long past are not looked at.
+    keys = spark.read.parquet(f"{out}-keys").drop("hour")
+    keys.withColumn("hour", F.lit(last - 9)).write.partitionBy("hour", "batch").parquet(f"{out}2-keys")
+    assert ingest_batch(batch, 1, f"{out}2", rej)["kept"] == kept
 
 
 def test_replayed_batch_is_idempotent(spark, base):
@@ -91,5 +114,5 @@ def test_stream_candles_equal_batch_after_restart(spark, base):
     start_candles(reader(), cand, late, ckpt).awaitTermination()
     cols = ["symbol", "interval", "open_time", "close_time", "open", "high", "low", "close", "trade_count"]
     assert _rows(spark.read.parquet(cand), cols) == _rows(candles_stream_1m(spark, base), cols)
-    lcols = ["topic", "partition", "offset", "watermark"]
+    lcols = ["topic", "partition", "offset", "watermark", "window_start", "window_end"]
     assert _rows(spark.read.parquet(late), lcols) == _rows(candles_late(spark, base), lcols)

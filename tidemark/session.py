@@ -55,6 +55,13 @@ def job_dir(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_dir(spark).rstrip('/')}/{name}"
 
 
+def scratch_dir(spark: SparkSession, name: str) -> str:
+    """The path of a new folder in the shared folder; what is written there is deleted when the process ends."""
+    path = f"{job_dir(spark, name)}/{uuid.uuid4().hex}"
+    _staged[path] = spark
+    return path
+
+
 def staged(df: DataFrame, name: str) -> DataFrame:
     """Write `df` once as Parquet under the shared checkpoint folder and read it back.
 
@@ -66,8 +73,7 @@ def staged(df: DataFrame, name: str) -> DataFrame:
     it as soon as it is no longer read; what is left goes when the process ends.
     """
     spark = df.sparkSession
-    path = f"{job_dir(spark, name)}/{uuid.uuid4().hex}"
-    _staged[path] = spark
+    path = scratch_dir(spark, name)
     df.write.parquet(path)
     back = spark.read.schema(df.schema).parquet(path)
     back._staged_path = path

@@ -47,6 +47,8 @@ OUT_SCHEMA = T.StructType([
     T.StructField("ts", T.TimestampType()),
     T.StructField("trade_id", T.StringType()),
     T.StructField("watermark", T.TimestampType()),
+    T.StructField("window_start", T.TimestampType()),
+    T.StructField("window_end", T.TimestampType()),
 ])
 STATE_SCHEMA = T.StructType([T.StructField("max_ts", T.LongType()), T.StructField("windows", T.StringType())])
 
@@ -92,7 +94,9 @@ def _processor(size, delay):
                 out.append({"kind": "late", "symbol": sym, "topic": r.topic, "partition": int(r.partition),
                             "offset": int(r.offset), "price": float(r.price), "quantity": float(r.quantity),
                             "ts": pd.Timestamp(ts, unit="us"), "trade_id": r.trade_id,
-                            "watermark": pd.Timestamp(wm, unit="us")})
+                            "watermark": pd.Timestamp(wm, unit="us"),
+                            "window_start": pd.Timestamp(ts - ts % size_us, unit="us"),
+                            "window_end": pd.Timestamp(ts - ts % size_us + size_us - 1000, unit="us")})
                 continue
             max_ts = ts if max_ts is None else max(max_ts, ts)
             start = ts - ts % size_us
@@ -137,7 +141,8 @@ def write_events(events: DataFrame, batch_id: int, candles_path: str, late_path:
         ev.where(F.col("kind") == "candle").select(*CANDLE_COLUMNS).write.mode("overwrite").parquet(
             os.path.join(candles_path, f"batch={batch_id}"))
         ev.where(F.col("kind") == "late").select(
-            "topic", "partition", "offset", "symbol", "price", "quantity", "ts", "trade_id", "watermark"
+            "topic", "partition", "offset", "symbol", "price", "quantity", "ts", "trade_id", "watermark",
+            "window_start", "window_end"
         ).write.mode("overwrite").parquet(os.path.join(late_path, f"batch={batch_id}"))
     finally:
         ev.unpersist()
