@@ -4,6 +4,7 @@ All texts, addresses and numbers here are made up for the tests.
 """
 
 import re
+import time
 from collections import Counter, defaultdict
 from itertools import combinations
 
@@ -56,6 +57,13 @@ def test_shards_keep_texts_together_and_are_even(spark, docs):
     assert sharding.balanced_shards(empty(spark), F.col("text"), F.length("text"), ["doc_id"]).count() == 0
 
 
+def test_empty_documents_are_never_repeated(spark):
+    rows = [(i, "big" if i % 50 else "small", 0 if i % 3 == 0 else 5) for i in range(3000)]
+    df = spark.createDataFrame(rows, "doc_id long, source string, words long")
+    copies = {r.doc_id: r.copies for r in mixing.mix(df, "doc_id", "source", F.col("words")).collect()}
+    assert max(copies[i] for i, _, size in rows if not size) == 1 and max(copies.values()) == 2
+
+
 def test_schedule_puts_the_largest_first():
     placed = sharding.schedule([(7, "a"), (5, "b"), (4, "c"), (3, "d"), (3, "e")], 2)
     assert placed == [(0, "a"), (1, "b"), (1, "c"), (0, "d"), (1, "e")]
@@ -234,6 +242,38 @@ def test_wrappers_and_titled_sections_stay_in_the_main_text():
         [body, body, "2. Related work", body, "Social impact", "Small.", "How to log in", body])
 
 
+RUNNING = "This is a sentence of the article, long enough to be running text. It goes on for a while, and then it ends."
+
+
+@pytest.mark.parametrize("page, lines", [
+    # text in sibling containers
+    (f"<div><h1>T</h1><div><p>{RUNNING}</p></div><h2>S</h2><div><p>{RUNNING}</p></div></div><div><a href=x>menu one</a></div>",
+     ["T", RUNNING, "S", RUNNING]),
+    # names that only contain a word such as "share"
+    (f"<article><h1>T</h1><p>{RUNNING}</p><div class='share-price'>At 12.</div><table class='related-parties'><tr><td>Acme</table></article>",
+     ["T", RUNNING, "At 12.", "Acme"]),
+    (f"<article><p>So <math><mi>x</mi><mo>=</mo><mn>2</mn></math> holds. {RUNNING}</p></article>", [f"So x=2 holds. {RUNNING}"]),
+    (f"<div><h1>T</h1><p>{RUNNING}</p><p>{RUNNING}</p></div><div class=responses><p>{RUNNING * 3}</p><p>{RUNNING * 3}</p></div>",
+     ["T", RUNNING, RUNNING]),
+    (f"<article><h1>T</h1>{f'<p>{RUNNING}</p>' * 3}</article><article><h2><a href=x>Other</a></h2><p>Read more.</p></article>",
+     ["T"] + [RUNNING] * 3),
+    # the title outside the text's own container, and text right in the body
+    (f"<div id=w><h1>T</h1><div class=c><p>{RUNNING}</p><p>{RUNNING}</p></div></div>", ["T", RUNNING, RUNNING]),
+    (f"<div><a href=1>Home</a> <a href=2>About</a></div><h1>T</h1><p>{RUNNING}</p><ul><li>one<li>two</ul><p>{RUNNING}</p>",
+     ["T", RUNNING, "one", "two", RUNNING]),
+])
+def test_article_layouts(page, lines):
+    assert main_text.main_text(f"<body>{page}").split("\n") == lines
+
+
+def test_deeply_nested_pages_take_little_time():
+    began = time.monotonic()
+    for page in ("<div>" * 20_000 + RUNNING, "<div>x, y." * 20_000, "<div class=ad>" * 20_000, "<p>a</x></y>" * 20_000,
+                 "<div>" * 20_000 + "</i2>" * 20_000 + RUNNING):
+        main_text.main_text(page)
+    assert time.monotonic() - began < 5
+
+
 def test_quality_counts(spark, docs):
     rows = {}
     for r in fertility.judge(docs.where("doc_id is not null").dropDuplicates(["doc_id"]).withColumn("kept", F.lit(1))).collect():
@@ -281,6 +321,65 @@ def test_languages_are_told_apart(spark):
     assert language_id.identify(df.limit(0), model).count() == 0
 
 
+def test_an_unlearned_language_is_rejected():
+    """Each language in turn is not learned; it shares letters and syllables with the learned ones."""
+    rng = np.random.default_rng(8)
+    syllables = [a + b + c for a in "bdklmnprst" for b in "aeiou" for c in ("", "n", "r", "s")]
+    own = {lang: rng.choice(syllables, 60, replace=False) for lang in ("aa", "bb", "cc", "dd", "ee")}
+    text = lambda lang: " ".join("".join(rng.choice(own[lang], rng.integers(1, 4))) for _ in range(rng.integers(12, 120)))
+    rows = [(text(lang), lang) for _ in range(150) for lang in own]
+    new = [(text(lang), lang) for _ in range(100) for lang in own]
+    for left_out in own:
+        model = language_id.fit([r for r in rows if r[1] != left_out])
+        accepted = {known: [model.judge(t)[2] >= model.limit for t, lang in new if (lang != left_out) == known] for known in (True, False)}
+        assert np.mean(accepted[True]) >= 0.99 and np.mean(accepted[False]) <= 0.02, left_out
+
+
+def test_identifiers_are_found_by_the_words_before_them(spark):
+    """Names, addresses and keys are made up for the test."""
+    texts = [f"Hello. Please write to {name}@mail{i}.example.org today." for i, name in enumerate("anna bob carl dora emil fred gina hugo".split())]
+    texts += [f"{word} email: user@host{i}.example.net" for i, word in enumerate("One Two Three Four Five".split())]
+    texts += [f'the key: token = "{i}a7{i}bc4cd6{i}e30d8f16adf91b{i}584" end' for i in range(5)]
+    wanted = ["kim1987", "jsmith42", "@annalee", "AB1234", "desk-4471x9"]
+    hidden = {f"Hello. Please write to {x} today.": x for x in wanted} | {"Six email: zed77qq": "zed77qq", 'a token = "ab12cd34" end': "ab12cd34"}
+    plain = ["Please write to headquarters soon.", "Nothing email: nobody", "Please write to us in 2019.", "In 2019 and again in 2019.",
+             "It was 2019. Please write to 2019 then.", "Commit 3f2a9b8c7d6e5f4a3b2c1d0e9f8a is fine."]
+    texts += [*hidden, *plain]
+    found = personal_data.find_personal_data(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    learned = {texts[r.doc_id]: [texts[r.doc_id][x.start:x.end] for x in r.learned] for r in found}
+    assert {t: learned[t] for t in hidden} == {t: [x] for t, x in hidden.items()}
+    assert not any(learned[t] for t in plain)
+
+
+def test_base_spans_equal_a_plain_scan(spark):
+    """Random strings of the characters that the formats are made of."""
+    rng = np.random.default_rng(3)
+    parts = ["+1 (555) 010-99", "4539 1488 0343 6467", "10.0.0.1", "a.b@c.de", "@", ".", "-", " ", "é", "0", "7", "x", "+", "(", "256.1.1.1", "\n"]
+    texts = ["".join(rng.choice(parts, rng.integers(1, 30))) for _ in range(1500)]
+
+    def luhn(digits):
+        return sum(sum(divmod(int(d) * (1 + i % 2), 10)) for i, d in enumerate(reversed(digits))) % 10 == 0
+
+    digits = lambda m: re.sub("[^0-9]", "", m[0])
+    rules = [("email", r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda m: True),
+             ("ip", r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", lambda m: all(int(x) <= 255 for x in m[0].split("."))),
+             ("card", r"[0-9]([\x20-]?[0-9])+", lambda m: 14 <= len(digits(m)) <= 19 and luhn(digits(m))),
+             ("phone", r"\+[0-9][\x20().0-9-]+[0-9]", lambda m: 10 <= len(digits(m)) <= 15)]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    for r in df.select("doc_id", personal_data.written(personal_data.base_spans(F.col("text"))).alias("spans")).collect():
+        spans = sorted((m.start(), n, f"{kind}:{m.start()}:{m.end()}") for n, (kind, rule, valid) in enumerate(rules)
+                       for m in re.finditer(rule, texts[r.doc_id]) if valid(m))
+        assert r.spans == ",".join(s for *_, s in spans), texts[r.doc_id]
+
+
+def test_many_identifiers_in_one_text_take_seconds(spark):
+    text = " ".join(f"write to u{i}@x.example.org" if i % 2 else f"id{i}" for i in range(20_000))
+    df = spark.createDataFrame([(1, text)], "doc_id long, text string")
+    began = time.monotonic()
+    assert len(personal_data.find_personal_data(df).first().base) == 10_000
+    assert time.monotonic() - began < 30
+
+
 def test_personal_data_formats_and_contexts(spark):
     mails = [f"please write to person{i}@mail{i}.example.org today" for i in range(6)]
     texts = mails + ["please write to desk-4471x9 today", "the number desk-5582y1 is free", None, "", "a@b.co.@c.de é 10.0.0.300 1.2.3.4.5.6.7.8",

@@ -59,9 +59,9 @@ def guessed_language(text: str, model: LanguageModel) -> tuple[str | None, str |
     """(language, None) if the model tells it, else (None, script)."""
     own = script(text)
     if own and model.langs:
-        p = model.scores(text)
-        if p.max() >= model.limit:
-            return model.langs[int(p.argmax())], None
+        best, _, support = model.judge(text)
+        if support >= model.limit:
+            return model.langs[best], None
     return None, own
 
 

@@ -103,7 +103,7 @@ def mix_plan(sizes: DataFrame, weights: tuple[int, ...] = (3, 1, 2), share: floa
 def mix(df: DataFrame, key: str, source: str, size: Column, **shares) -> DataFrame:
     """Add `copies` (int), how often the mix takes a row, and its source's size and target.
 
-    Rows with an equal key and source are taken alike.  A null source is a
+    Rows with an equal key and source are taken alike, but those of size 0 once at most.  A null source is a
     source of its own.  A source without any size keeps its rows once.  An
     empty table gives an empty result.  `copies`, `source_size` and `target`
     replace columns so named.
@@ -112,6 +112,7 @@ def mix(df: DataFrame, key: str, source: str, size: Column, **shares) -> DataFra
                              _hash(F.col(key)).alias("hash")), "mix")
     plan = staged(mix_plan(sizes, **shares).withColumnRenamed("source", "__source"), "mix-plan")  # a row per source
     copies = F.col("whole") + (F.col("__hash") < F.col("below")).cast("int")
+    copies = F.when((copies > 1) & (size == 0), 1).otherwise(copies)
     return (df.drop("copies", "source_size", "target").withColumn("__hash", _hash(F.col(key)))
             .join(plan, F.col(source).eqNullSafe(F.col("__source")))
             .withColumn("copies", copies).drop("__source", "__hash", "whole", "below"))
