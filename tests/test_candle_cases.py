@@ -54,14 +54,18 @@ def test_tie_goes_to_first_arrival_for_open_and_close(spark):
     assert (r.open, r.close, r.high) == (1, 1, 2)
 
 
-def test_late_row_and_its_window(spark):
-    f = flagged(spark, [(126, 50000, .1), (90, 49000, .5)]).orderBy("offset").collect()
-    assert [r.is_late for r in f] == [False, True]
+def test_a_late_row_does_not_move_the_watermark(spark):
+    # After a jump of ten minutes, a straggler, then a row that is in time only just.
+    f = flagged(spark, [(0, 7, 1), (600, 8, 1), (20, 6, 1), (595, 5, 1), (594.5, 4, 1)]).orderBy("offset").collect()
+    assert [r.is_late for r in f] == [False, False, True, False, True]
+    assert {r.watermark for r in f[2:]} == {N0 + timedelta(seconds=595)}
 
 
-def test_late_in_open_window(spark):
-    c = on_time_candles(flagged(spark, [(30, 49800, .1), (10, 50000, .2), (50, 50100, .3)]))
-    assert len(c) == 1 and c[0].open == 49800 and c[0].trade_count == 2
+def test_a_late_row_is_left_out_of_a_window_that_is_still_open(spark):
+    # The straggler would have been the minute's open, low and largest volume.
+    (candle,) = on_time_candles(flagged(spark, [(12, 3.5, 2), (19, 3.25, 1), (13.9, 0.5, 70), (14, 3.75, 1)]))
+    assert (candle.open, candle.low, candle.high, candle.close) == (3.5, 3.25, 3.75, 3.25)
+    assert (candle.volume, candle.trade_count) == (4, 3)
 
 
 def test_on_the_watermark(spark):
@@ -83,9 +87,10 @@ def test_closing_edge(spark):
     assert closed_by_watermark(candles(two, "1m", ORDER), two, "5s", "1m").count() == 0
 
 
-def test_empty_windows_give_no_row(spark):
-    c = on_time_candles(flagged(spark, [(30, 50000, 1), (186, 50100, 1)]))
-    assert [r.open_time for r in c] == [N0, N0 + timedelta(minutes=3)]
+def test_quiet_minutes_have_no_candle_even_if_others_trade(spark):
+    trades = [(5, 1, 1, "EVEN"), (70, 1, 1, "ODD"), (125, 1, 1, "EVEN"), (190, 1, 1, "ODD"), (3605, 1, 1, "EVEN")]
+    found = [(r.symbol, (r.open_time - N0) // timedelta(minutes=1)) for r in on_time_candles(flagged(spark, trades))]
+    assert found == [("EVEN", 0), ("EVEN", 2), ("EVEN", 60), ("ODD", 1), ("ODD", 3)]
 
 
 def test_labels():

@@ -14,7 +14,7 @@ from tidemark.plans.indicators import branch
 from tidemark.plans.messages import MESSAGE_COLUMNS
 from tidemark.plans.pages import latest_fetches, merge_latest
 from tidemark.sources import keyed_table
-from tidemark.sources.record_log import dedup_positions
+from tidemark.sources.record_log import POSITION, dedup_positions
 
 
 def store_requests(requests: DataFrame, corpus: str, set_aside: str) -> DataFrame:
@@ -41,7 +41,7 @@ def delete_from_corpus(ids: DataFrame, corpus: str) -> DataFrame | None:
 def store_pages(fetches: DataFrame, pages: str) -> DataFrame:
     """Merge fetches into the page table; an older fetch changes nothing."""
     table = keyed_table.current(fetches.sparkSession, pages)
-    return keyed_table.replace(latest_fetches(fetches) if table is None else merge_latest(table, fetches), pages)
+    return keyed_table.replace(latest_fetches(fetches) if table is None else merge_latest(table, fetches), pages, ["url"])
 
 
 def store_candles(revised: DataFrame, candles: str) -> DataFrame:
@@ -50,25 +50,28 @@ def store_candles(revised: DataFrame, candles: str) -> DataFrame:
 
 
 def serve_metrics(latest: DataFrame, serving: str, as_of: Column, expiry: str = "3600s") -> DataFrame:
-    """Upsert the latest metrics by symbol and remove symbols not updated since `as_of - expiry`."""
+    """Upsert the latest metrics by symbol and remove symbols not updated since `as_of - expiry`.
+
+    Older metrics than those stored change nothing.
+    """
     cutoff = F.timestamp_micros(F.unix_micros(as_of) - F.lit(to_micros(expiry)))
-    table = keyed_table.merge(latest, serving, ["symbol"])
+    table = keyed_table.merge(latest, serving, ["symbol"], newest="updated_at")
     return keyed_table.remove(table.where(F.col("updated_at") <= cutoff), serving, ["symbol"])
 
 
 def store_judged_trades(judged: DataFrame, normal: str, flagged: str) -> None:
     """Write trades flagged as price anomalies and the others to two tables."""
     odd, usual = branch(judged, F.col("is_anomaly"))
-    keyed_table.replace(odd, flagged)
-    keyed_table.replace(usual, normal)
+    keyed_table.replace(odd, flagged, POSITION)
+    keyed_table.replace(usual, normal, POSITION)
 
 
 def store_messages(parsed: DataFrame, messages: str, rejects: str) -> None:
     """Write valid messages and rejected lines, with the reason, to two tables."""
-    keyed_table.replace(parsed.where("error is null").select(MESSAGE_COLUMNS), messages)
-    keyed_table.replace(parsed.where("error is not null").select("line_id", "session_id", "received_at", "error"), rejects)
+    keyed_table.replace(parsed.where("error is null").select(MESSAGE_COLUMNS), messages, ["line_id"])
+    keyed_table.replace(parsed.where("error is not null").select("line_id", "session_id", "received_at", "error"), rejects, ["line_id"])
 
 
 def store_log(log: DataFrame, archive: str) -> DataFrame:
     """Write the record log with each position once."""
-    return keyed_table.replace(dedup_positions(log), archive)
+    return keyed_table.replace(dedup_positions(log), archive, POSITION)
