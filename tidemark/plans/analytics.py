@@ -161,33 +161,33 @@ def heartbeat_flags(trades: DataFrame, ticks: DataFrame, delay=DELAY,
 
     Ticks join the arrival order at `sent_at` (before trades at equal times)
     and raise the watermark of every symbol seen before them to
-    `tick_time - delay`.  Each tick is copied to the symbols whose first
-    trade came before it -- one row per symbol and tick, joined to the small
-    per-symbol table -- and merged into each symbol's ordered sequence; the
-    watermark is then a prefix maximum over that sequence, split by `scan`.
+    `tick_time - delay`.  The largest tick so far is one prefix maximum over all
+    trades and ticks, whatever their symbol.  It counts for a symbol once it has
+    grown since the symbol's first trade.  Until then only smaller ticks may have
+    come since; those few are found by the maximum they share with that first
+    trade and merged into the symbol's own sequence.
     """
-    first = trades.groupBy("symbol").agg(F.min("arrival").alias("_first"))
-    t = ticks.select("tick_id", "sent_at", "tick_time")
-    copied = t.join(first, t["sent_at"] > first["_first"]).select(
-        "symbol",
-        F.col("sent_at").alias("_time"), F.lit(0).alias("_kind"),
-        F.col("tick_id").alias("offset"), F.lit(None).cast("string").alias("topic"),
-        F.lit(None).cast("int").alias("partition"),
-        F.col("tick_time").alias("_v"),
-    )
-    rows = trades.select(
-        "symbol", F.col("arrival").alias("_time"), F.lit(1).alias("_kind"),
-        "offset", "topic", "partition", F.col("ts").alias("_v"),
-    )
-    seq = rows.unionByName(copied)
     order = ["_time", "_kind", "offset", "topic", "partition"]
-    b = add_buckets(seq, ["symbol"], "_time", bucket_rows)
-    s = prefix_aggregate(b, ["symbol"], order, [Prefix("_max", "max", F.col("_v"))])
-    wm = F.timestamp_micros(F.unix_micros(F.col("_max")) - F.lit(to_micros(delay)))
-    flags = s.where(F.col("_kind") == 1).select(
-        "symbol", "topic", "partition", "offset", wm.alias("watermark"),
-        F.coalesce(F.col("_v") < wm, F.lit(False)).alias("is_late"),
-    )
+    nothing = [F.lit(None).cast(t).alias(c) for c, t in (("topic", "string"), ("partition", "int"), ("symbol", "string"))]
+    rows = trades.select(F.col("arrival").alias("_time"), F.lit(1).alias("_kind"), "offset", "topic", "partition", "symbol",
+                         F.col("ts").alias("_v"))
+    beats = ticks.select(F.col("sent_at").alias("_time"), F.lit(0).alias("_kind"), F.col("tick_id").alias("offset"), *nothing,
+                         F.col("tick_time").alias("_v"))
+    everything = add_buckets(rows.union(beats).withColumn("_all", F.lit(1)), ["_all"], "_time", bucket_rows)
+    largest = Prefix("_tick", "max", F.when(F.col("_kind") == 0, F.col("_v")))
+    timed = staged(prefix_aggregate(everything, ["_all"], order, [largest]).drop("_all", BUCKET), "ticks-so-far")
+
+    traded = timed.where("_kind = 1")
+    at_first = F.min_by(F.struct("_time", "_tick"), F.struct(*order))
+    first = traded.groupBy("symbol").agg(at_first.alias("_f")).select("symbol", F.col("_f._time").alias("_since"), F.col("_f._tick").alias("_known"))
+    smaller = (timed.where("_kind = 0").drop("symbol").withColumn("_tick", F.greatest("_tick", "_v"))
+               .join(first, (F.col("_tick") == F.col("_known")) & (F.col("_time") > F.col("_since"))).select(*traded.columns))
+    own = prefix_aggregate(add_buckets(traded.union(smaller), ["symbol"], "_time", bucket_rows), ["symbol"], order,
+                           [Prefix("_max", "max", F.col("_v"))])
+    grown = F.when(F.col("_known").isNull() | (F.col("_tick") > F.col("_known")), F.col("_tick"))
+    wm = F.timestamp_micros(F.unix_micros(F.greatest("_max", grown)) - F.lit(to_micros(delay)))
+    flags = own.where("_kind = 1").join(first, "symbol").select(
+        "symbol", "topic", "partition", "offset", wm.alias("watermark"), F.coalesce(F.col("_v") < wm, F.lit(False)).alias("is_late"))
     return trades.join(flags, ["symbol", "topic", "partition", "offset"])
 
 
