@@ -137,10 +137,13 @@ def _placed(df: DataFrame, text: str, key: str, words: int, num: int, den: int,
     """(id, node, size, root) per row; rows of one group share a root."""
     rows = df.select(F.col(key).cast("long").alias("id"), F.xxhash64(text).alias("node"), F.col(text).alias("text"))
     seen = staged(_features(rows, words, num / den), "near-keys")
-    nodes = seen.where("size > 0").groupBy("node").agg(F.first("keys").alias("keys"))
+    nodes = seen.where("size > 0").groupBy("node").agg(F.first("keys").alias("keys"), F.min("id").alias("first_id"))
     regions = staged(_regions(nodes), "near-regions")
+    # Of equal texts one is read.  Its id is part of the join key, so that many copies do not meet in one task.
     # Leaders and regions grow with the corpus, so neither is ever broadcast.
-    texts = (rows.select("node", "text").join(regions.hint("merge"), "node").groupBy("node", "region").agg(F.first("text").alias("text")))
+    chosen = regions.join(nodes.select(F.col("node").alias("of"), "first_id"), F.col("node") == F.col("of")).drop("node")
+    same = (F.col("node") == F.col("of")) & F.col("id").eqNullSafe(F.col("first_id"))
+    texts = rows.join(chosen.hint("merge"), same).groupBy("node", "region").agg(F.first("text").alias("text"))
     roots = components(linked_nodes(texts, words, num, den, block_chars))
     return (seen.select("id", "node", "size").join(roots, "node", "left")
             .withColumn("root", F.coalesce("root", "node")))
