@@ -8,7 +8,7 @@ database column catalog (as documentation).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.text import (
@@ -51,6 +51,10 @@ def classify_requests(requests: DataFrame) -> DataFrame:
 
 def items_of(classified: DataFrame) -> DataFrame:
     """One item per distinct content id."""
+    return _identified(classified).dropDuplicates(["id"])
+
+
+def _identified(classified: DataFrame, *keep: Column) -> DataFrame:
     it = classified.where(F.col("_kind").isin(*ID_SUFFIX))
     ident = F.concat(
         content_id(F.col("_content"), ""),
@@ -59,7 +63,7 @@ def items_of(classified: DataFrame) -> DataFrame:
         .otherwise(F.lit(ID_SUFFIX["documentation"])),
     )
     return it.select(ident.alias("id"), F.col("_kind").alias("training_data_type"),
-                     F.col("_content").alias("content")).dropDuplicates(["id"])
+                     F.col("_content").alias("content"), *keep)
 
 
 def corpus_from_requests(requests: DataFrame) -> DataFrame:
@@ -101,10 +105,30 @@ def delete_items(items: DataFrame, ids: DataFrame | None = None, collections: li
 
 def feedback_items(runs: DataFrame) -> DataFrame:
     """Question/SQL items from runs that succeeded and returned rows."""
+    return _answered(runs).dropDuplicates(["id"])
+
+
+def _answered(runs: DataFrame, *keep: Column) -> DataFrame:
     ok = runs.where(F.col("error").isNull() & (F.col("row_count") > 0))
     content = question_sql_json(F.col("question"), extract_sql(F.col("llm_response")))
     return ok.select(content_id(content, ID_SUFFIX["sql"]).alias("id"), F.lit("sql").alias("training_data_type"),
-                     content.alias("content")).dropDuplicates(["id"])
+                     content.alias("content"), *keep)
+
+
+def dated_additions(requests: DataFrame, runs: DataFrame) -> DataFrame:
+    """The items of requests and answered runs, each with the last time it was added."""
+    added = _identified(classify_requests(requests), F.col("requested_at").alias("added_at")).unionByName(
+        _answered(runs, F.col("asked_at").alias("added_at")))
+    return added.groupBy("id").agg(F.first("training_data_type").alias("training_data_type"),
+                                   F.first("content").alias("content"), F.max("added_at").alias("added_at"))
+
+
+def removed_items(items: DataFrame, removals: DataFrame) -> DataFrame:
+    """The dated items that a removal of the same or a later time names, by id or by collection."""
+    latest = lambda column, name: removals.where(F.col(column).isNotNull()).groupBy(F.col(column).alias(name)).agg(
+        F.max("removed_at").alias(f"_{name}"))
+    dated = items.join(latest("item_id", "id"), "id", "left").join(latest("collection", "training_data_type"), "training_data_type", "left")
+    return dated.where(F.greatest("_id", "_training_data_type") >= F.col("added_at")).select(*items.columns)
 
 
 def schema_docs(columns: DataFrame, skip_schema: str = "information_schema") -> DataFrame:

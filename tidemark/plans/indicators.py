@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,13 +21,14 @@ def with_macd(c: DataFrame, fast: int = 12, slow: int = 26) -> DataFrame:
     return e.withColumn("macd", F.col(f"ema_{fast}") - F.col(f"ema_{slow}"))
 
 
-def anomalies(trades: DataFrame, alpha: float = 0.1, threshold: float = 0.2) -> DataFrame:
+def anomalies(trades: DataFrame, alpha: float = 0.1, threshold: float = 0.2, keep: Sequence[str] = ()) -> DataFrame:
     """Moving average of the price, updated before each trade is judged; a trade
-    is flagged when it strays from it by more than `threshold` (never when ma is 0)."""
+    is flagged when it strays from it by more than `threshold` (never when ma is 0).
+    `keep` names further columns of the trades to return."""
     e = ema(trades, ["symbol"], ORDER, "price", {"ma": alpha})
     flagged = F.when(F.col("ma") != 0, F.abs(F.col("price") - F.col("ma")) / F.col("ma") > threshold)
     return e.select("topic", "partition", "offset", "symbol", "ts", "price", "ma",
-                    F.coalesce(flagged, F.lit(False)).alias("is_anomaly"))
+                    F.coalesce(flagged, F.lit(False)).alias("is_anomaly"), *keep)
 
 
 def branch(df: DataFrame, predicate) -> tuple[DataFrame, DataFrame]:

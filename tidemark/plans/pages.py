@@ -8,11 +8,12 @@ crawling the link graph -- is DataFrame code.
 
 from __future__ import annotations
 
+import hashlib
 import re
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -135,6 +136,32 @@ def page_blocks(pages: DataFrame) -> DataFrame:
     return _map_pages(html_pages(pages), fn, schema)
 
 
+def fetch_changes(pages: DataFrame) -> DataFrame:
+    """Each repeated fetch of a URL against the one before: status, whether the clean text changed, links gained and lost.
+
+    Pages are reduced to a hash of their text and their distinct links before fetches are put in order.
+    """
+    schema = T.StructType([T.StructField("page_id", T.LongType()), T.StructField("_text", T.StringType()),
+                           T.StructField("_links", T.ArrayType(T.StringType()))])
+
+    def fn(pid, url, h):
+        root = H.parse(h)
+        text = hashlib.sha256(H.clean_text(root).encode("utf-8", "surrogatepass")).hexdigest()
+        return [(pid, text, sorted({link[1] for link in H.links(root, url)} - {None}))]
+
+    content = _map_pages(html_pages(pages), fn, schema)
+    by_time = Window.partitionBy("url").orderBy("fetched_at", "page_id")
+    before = F.lag(F.struct("page_id", "fetched_at", "status", "_text", "_links")).over(by_time)
+    fetches = pages.select("page_id", "url", "fetched_at", "status").join(content, "page_id", "left")
+    gained = lambda now, then: F.when(now.isNotNull() & then.isNotNull(), F.size(F.array_except(now, then))).cast("long")
+    return fetches.withColumn("_b", before).where("_b is not null").select(
+        "page_id", "url", F.col("_b.page_id").alias("previous_page_id"),
+        (F.unix_micros("fetched_at") - F.unix_micros("_b.fetched_at")).alias("gap_us"),
+        F.col("_b.status").alias("previous_status"), "status", (F.col("_text") != F.col("_b._text")).alias("text_changed"),
+        gained(F.col("_links"), F.col("_b._links")).alias("links_added"),
+        gained(F.col("_b._links"), F.col("_links")).alias("links_removed"))
+
+
 TOKEN = r"[\p{L}\p{N}]+"
 
 
@@ -272,3 +299,8 @@ def url_filter(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def url_score(spark: SparkSession, base_dir: str) -> DataFrame:
     return url_scores(_pages(spark, base_dir))
+
+
+def page_changes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What changed from each fetch of a page to the next, to decide how often to fetch it."""
+    return fetch_changes(_pages(spark, base_dir))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tidemark.functions.text import extract_sql
 from tidemark.functions.timewin import plus, to_micros, window_start
 from tidemark.operators.candles import ohlcv_exprs
 from tidemark.plans.messages import blocks_of, dedup_shipments, parse_lines, tool_outcomes
@@ -137,6 +138,31 @@ def model_report(parsed: DataFrame) -> DataFrame:
                     "tool_calls", "failed_calls", "unanswered_calls"))
 
 
+NAME = rf"{WORD}(?:\.{WORD})*"
+BLANK = r"[\s\p{Z}\x85]"
+# The name sits in a lookahead, so that a name which is itself FROM or JOIN can begin the next match.
+USED_NAME = rf"(?i)(?<![\p{{L}}\p{{Nd}}_])(?:FROM|JOIN)(?={BLANK}+({NAME}))"
+DEFINED_NAME = rf"(?i)({NAME}){BLANK}+AS{BLANK}*\("
+
+
+def answer_tables(runs: DataFrame, columns: DataFrame) -> DataFrame:
+    """The tables that each answer's SQL reads from, and whether the catalog has them.
+
+    A table is 'found' in the run's own database, 'elsewhere' in another catalog, or
+    'unknown'.  Names that the SQL defines itself are left out.  Case does not matter.
+    """
+    sql = extract_sql(F.col("llm_response"))
+    names = lambda pattern: F.transform(F.regexp_extract_all(sql, F.lit(pattern), 1), F.lower)
+    used = runs.select("run_id", F.lower("database").alias("catalog"),
+                       F.explode(F.array_except(names(USED_NAME), names(DEFINED_NAME))).alias("name"))
+    parts = [F.lower(c) for c in ("table_catalog", "table_schema", "table_name")]
+    forms = columns.select(parts[0].alias("catalog"), F.explode(F.array(*[F.concat_ws(".", *parts[i:]) for i in range(3)])).alias("name"))
+    own = forms.distinct().withColumn("_own", F.lit(True))
+    known = forms.select("name").distinct().withColumn("_known", F.lit(True))
+    status = F.when(F.col("_own"), "found").when(F.col("_known"), "elsewhere").otherwise("unknown")
+    return used.join(own, ["catalog", "name"], "left").join(known, "name", "left").select("run_id", "name", status.alias("status"))
+
+
 # Jobs over a table folder -------------------------------------------------
 
 def market_daily_report(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -161,3 +187,8 @@ def table_usage(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def agent_model_report(spark: SparkSession, base_dir: str) -> DataFrame:
     return model_report(parse_lines(dedup_shipments(read_table(spark, base_dir, "agent_messages"))))
+
+
+def answer_table_check(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Answers that use invented tables or those of another database."""
+    return answer_tables(read_table(spark, base_dir, "query_runs"), read_table(spark, base_dir, "schema_columns"))

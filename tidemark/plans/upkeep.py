@@ -5,16 +5,26 @@ Each step may be run again after a failure or by mistake: it leaves the same row
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.timewin import to_micros
-from tidemark.plans.corpus import corpus_from_requests, feedback_items, request_rejects, whole_corpus
+from tidemark.plans.corpus import (
+    ITEM_COLUMNS,
+    corpus_from_requests,
+    dated_additions,
+    feedback_items,
+    removed_items,
+    request_rejects,
+    whole_corpus,
+)
 from tidemark.plans.indicators import branch
 from tidemark.plans.messages import MESSAGE_COLUMNS
 from tidemark.plans.pages import latest_fetches, merge_latest
+from tidemark.session import scratch_dir, staged, unstage
 from tidemark.sources import keyed_table
 from tidemark.sources.record_log import POSITION, dedup_positions
+from tidemark.sources.tables import read_table
 
 
 def store_requests(requests: DataFrame, corpus: str, set_aside: str) -> DataFrame:
@@ -34,6 +44,21 @@ def store_whole_corpus(requests: DataFrame, runs: DataFrame, columns: DataFrame,
     return keyed_table.merge(whole_corpus(requests, runs, columns), corpus, ["id"])
 
 
+def apply_corpus_changes(requests: DataFrame, runs: DataFrame, removals: DataFrame, corpus: str, set_aside: str) -> DataFrame:
+    """Bring a dated corpus up to date with additions and removals, in order of their times.
+
+    An item stays if it was added after every removal that names it or its collection.
+    The changes may come in several runs, in order of time, and each run may be repeated.
+    Requests that give no item go to `set_aside`.
+    """
+    keyed_table.merge(request_rejects(requests), set_aside, ["request_id"])
+    added = staged(dated_additions(requests, runs), "corpus-additions")
+    kept = added.join(removed_items(added, removals).select("id"), "id", "left_anti")
+    table = keyed_table.merge(kept, corpus, ["id"], newest="added_at")
+    unstage(added)
+    return keyed_table.remove(removed_items(table, removals), corpus, ["id"])
+
+
 def delete_from_corpus(ids: DataFrame, corpus: str) -> DataFrame | None:
     return keyed_table.remove(ids, corpus, ["id"])
 
@@ -75,3 +100,9 @@ def store_messages(parsed: DataFrame, messages: str, rejects: str) -> None:
 def store_log(log: DataFrame, archive: str) -> DataFrame:
     """Write the record log with each position once."""
     return keyed_table.replace(dedup_positions(log), archive, POSITION)
+
+
+def corpus_upkeep(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The stored corpus after all requests, answers and removals, starting from an empty one."""
+    changes = [read_table(spark, base_dir, t) for t in ("train_requests", "query_runs", "corpus_removals")]
+    return apply_corpus_changes(*changes, scratch_dir(spark, "corpus"), scratch_dir(spark, "corpus-set-aside")).select(*ITEM_COLUMNS)
