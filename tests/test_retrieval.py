@@ -1,11 +1,13 @@
 """Example selection, embeddings and model runs on small built tables."""
 
 import math
+import random
 import re
 from collections import Counter
 
 import pytest
 
+from tidemark.operators import word_cosine
 from tidemark.plans.retrieval import (
     apply_model,
     assemble_prompts,
@@ -87,3 +89,30 @@ def test_prompts_hold_tables_definitions_background_and_examples(spark):
     places = [system.index(x) for x in ("columns of sales", "create table sales", "closed on Sundays", "Answer with one")]
     assert places == sorted(places) and "staff" not in system
     assert len(second) == 2 and "create table" not in second[0].content and "columns of sales" in second[0].content
+
+
+def test_best_pairs_across_blocks_equal_brute_force(spark, monkeypatch):
+    """Many texts share common words; whatever block they lie in, each query's best are found."""
+    monkeypatch.setattr(word_cosine, "QUERY_BLOCK", 30)
+    monkeypatch.setattr(word_cosine, "TEXT_BLOCK", 90)
+    rng = random.Random(4)
+    made = lambda n, longest: [" ".join(rng.choices("abcdefghijklmnop", k=rng.randint(1, longest))) for _ in range(n)]
+    asked, texts = made(70, 6), made(400, 12)
+    q = spark.createDataFrame(list(enumerate(asked)), "qid long, qtext string")
+    d = spark.createDataFrame(list(enumerate(texts)), "did long, dtext string")
+    pairs = similar_pairs(q, "qid", "qtext", d, "did", "dtext", 0.1, 3).collect()
+    assert len(pairs) < 70 * 3 * 10  # a few for each block, not all that share a word
+    for i, a in enumerate(asked):
+        found = sorted((r.similarity for r in pairs if r.qid == i), reverse=True)[:3]
+        assert found == pytest.approx(sorted((c for b in texts if (c := cosine(a, b)) > 0.1), reverse=True)[:3])
+
+
+def test_prompts_hold_the_tables_that_fit_their_question(spark):
+    runs = spark.createDataFrame([(1, "a" * 8, "db"), (2, "b" * 30, "db"), (3, "c" * 8, "db"), (4, "d", "none")],
+                                 "run_id long, question string, database string")
+    docs = spark.createDataFrame([("db", "s", f"t{i}", f"doc {i} " + "x" * 20) for i in range(4)],
+                                 "table_catalog string, table_schema string, table_name string, doc string")
+    corpus = spark.createDataFrame([], "id string, training_data_type string, content string")
+    out = assemble_prompts(runs, docs, few_shot(runs, corpus), related_items(runs, corpus), max_tokens=26)
+    held = {r.run_id: re.findall(r"doc (\d) x{20}(?!x)", r.messages[0].content) for r in out.collect()}
+    assert held == {1: ["0", "1", "2"], 2: ["0", "1"], 3: ["0", "1", "2"], 4: []}

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidemark.functions.text import approx_tokens
+from tidemark.operators.word_cosine import word_cosine_pairs
 from tidemark.plans.corpus import corpus_from_requests, list_corpus, pack_context, schema_docs
 from tidemark.sources.tables import read_table
 
@@ -70,44 +71,21 @@ def embed_items(items: DataFrame, model_name: str = "hashing-256", model=None,
 
 # Example selection -----------------------------------------------------------
 
-def _weights(df: DataFrame, key: str, text: str) -> DataFrame:
-    """(key, token, w): token counts scaled to unit length."""
-    t = df.select(key, F.explode(tokens(F.col(text))).alias("token"))
-    c = t.groupBy(key, "token").agg(F.count(F.lit(1)).alias("_c"))
-    norm = F.sqrt(F.sum(F.col("_c") * F.col("_c")).over(Window.partitionBy(key)))
-    return c.select(key, "token", (F.col("_c") / norm).alias("w"))
-
-
 def similar_pairs(queries: DataFrame, qkey: str, qtext: str, docs: DataFrame, dkey: str, dtext: str,
-                  threshold: float) -> DataFrame:
+                  threshold: float, k: int | None = None) -> DataFrame:
     """All (query, doc) pairs with token cosine above `threshold`, computed exactly.
 
-    Candidates come from prefix filtering: tokens are ordered rarest first;
-    a query's prefix is its tokens from which the remaining weight norm still
-    exceeds the threshold.  A pair sharing no prefix token has cosine at most
-    that threshold, so joining prefixes to document tokens finds every
-    qualifying pair without comparing all pairs.
+    With `k`, pairs that are not among a query's `k` best may be missing.
     """
-    qw = _weights(queries, qkey, qtext)
-    dw = _weights(docs, dkey, dtext)
-    freq = dw.groupBy("token").agg(F.count(F.lit(1)).alias("_df"))
-    q = qw.join(freq, "token")
-    w = Window.partitionBy(qkey).orderBy("_df", "token").rowsBetween(Window.currentRow, Window.unboundedFollowing)
-    q = q.withColumn("_rest", F.sum(F.col("w") * F.col("w")).over(w))
-    prefix = q.where(F.col("_rest") > threshold * threshold).select(qkey, "token")
-    cand = prefix.join(dw.select(dkey, "token"), "token").select(qkey, dkey).distinct()
-    qa = qw.select(qkey, "token", F.col("w").alias("_wq"))
-    da = dw.select(dkey, "token", F.col("w").alias("_wd"))
-    dot = cand.join(qa, qkey).join(da, [dkey, "token"]).groupBy(qkey, dkey).agg(
-        F.sum(F.col("_wq") * F.col("_wd")).alias("similarity"))
-    return dot.where(F.col("similarity") > threshold)
+    return word_cosine_pairs(queries.select(qkey, tokens(F.col(qtext)).alias("_tokens")), qkey,
+                             docs.select(dkey, tokens(F.col(dtext)).alias("_tokens")), dkey, "_tokens", threshold, k)
 
 
 def few_shot(runs: DataFrame, corpus: DataFrame, k: int = 3, threshold: float = 0.7) -> DataFrame:
     """Per run, up to k stored question/SQL examples whose question is similar enough."""
     ex = list_corpus(corpus).where(F.col("training_data_type") == "sql").select(
         F.col("id").alias("example_id"), F.col("question").alias("example_question"), F.col("content").alias("example_sql"))
-    pairs = similar_pairs(runs, "run_id", "question", ex, "example_id", "example_question", threshold)
+    pairs = similar_pairs(runs, "run_id", "question", ex, "example_id", "example_question", threshold, k)
     w = Window.partitionBy("run_id").orderBy(F.desc("similarity"), F.col("example_id"))
     top = pairs.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
     return top.join(ex, "example_id").select("run_id", F.col("rank").cast("int").alias("rank"), "example_id",
