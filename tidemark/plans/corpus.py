@@ -202,16 +202,13 @@ def pack_context(runs: DataFrame, docs: DataFrame, max_tokens: int = 14000,
     question, the heading and the earlier items with two separator characters
     each; packing stops at the first item that does not fit.
     """
+    w = Window.partitionBy("table_catalog").orderBy("table_schema", "table_name")
+    before = F.coalesce(F.sum(F.length("doc") + 2).over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    # Earlier items add to it, so it rises along the ranks: after the first that does not fit, none does.
     d = docs.select(F.col("table_catalog").alias("database"), "table_schema", "table_name",
-                    F.length("doc").alias("_len"))
-    j = runs.select("run_id", "database", F.length("question").alias("_q")).join(d, "database")
-    w = Window.partitionBy("run_id").orderBy("table_schema", "table_name")
-    before = F.coalesce(F.sum(F.col("_len") + 2).over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    j = j.withColumn("rank", F.row_number().over(w)).withColumn(
-        "_fits", (F.col("_q") + F.lit(len(heading)) + before + F.col("_len")) / 4.0 < max_tokens)
-    first_miss = F.min(F.when(~F.col("_fits"), F.col("rank"))).over(Window.partitionBy("run_id"))
-    j = j.withColumn("_stop", first_miss)
-    return j.where(F.col("_stop").isNull() | (F.col("rank") < F.col("_stop"))).select(
+                    F.row_number().over(w).alias("rank"), (before + F.length("doc")).alias("_end"))
+    fits = (F.length("question") + F.lit(len(heading)) + F.col("_end")) / 4.0 < max_tokens
+    return runs.select("run_id", "database", "question").join(d, "database").where(F.coalesce(fits, F.lit(True))).select(
         "run_id", F.col("rank").cast("int").alias("rank"), "table_schema", "table_name")
 
 

@@ -98,8 +98,10 @@ def related_items(runs: DataFrame, corpus: DataFrame, k: int = 3, threshold: flo
     Such texts share few words with a question, so the threshold is low; it
     only keeps out items that have next to nothing to do with it.
     """
-    items = corpus.where(F.col("training_data_type").isin("ddl", "documentation"))
-    pairs = similar_pairs(runs, "run_id", "question", items, "id", "content", threshold).join(items, "id")
+    kinds = [corpus.where(F.col("training_data_type") == kind) for kind in ("ddl", "documentation")]
+    ddl, documentation = (similar_pairs(runs, "run_id", "question", items, "id", "content", threshold, k).join(items, "id")
+                          for items in kinds)
+    pairs = ddl.unionByName(documentation)
     w = Window.partitionBy("run_id", "training_data_type").orderBy(F.desc("similarity"), F.col("id"))
     return pairs.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k).select(
         "run_id", "training_data_type", F.col("rank").cast("int").alias("rank"), "content")
@@ -119,12 +121,15 @@ def assemble_prompts(runs: DataFrame, docs: DataFrame, examples: DataFrame, rela
     The system text holds the packed table docs, the `related` DDL and
     documentation (see `related_items`) if there is any, and the guidelines.
     """
-    packed = pack_context(runs, docs, max_tokens).join(
-        docs.select("table_schema", "table_name", F.col("table_catalog").alias("_cat"), "doc"),
-        ["table_schema", "table_name"])
-    packed = packed.join(runs.select("run_id", F.col("database").alias("_cat")), ["run_id", "_cat"])
-    ctx = packed.groupBy("run_id").agg(F.array_sort(F.collect_list(F.struct("rank", "doc"))).alias("_d"))
-    ctx = ctx.select("run_id", F.array_join(F.transform("_d", lambda x: x["doc"]), "\n\n").alias("_tables"))
+    # Which docs fit depends on the catalog and the length of the question alone, and all packs of a catalog begin alike.
+    asked = runs.withColumn("_size", F.coalesce(F.length("question"), F.lit(-1)))
+    alike = asked.groupBy("database", "_size").agg(F.min("run_id").alias("run_id"), F.first("question").alias("question"))
+    packed = pack_context(alike, docs, max_tokens).join(alike.select("run_id", "database", "_size"), "run_id").join(
+        docs.select(F.col("table_catalog").alias("database"), "table_schema", "table_name", "doc"), ["database", "table_schema", "table_name"])
+    cuts = packed.groupBy("database", "_size").agg(F.sum(F.length("doc") + 2).alias("_cut"))
+    texts = packed.select("database", "rank", "doc").distinct().groupBy("database").agg(
+        F.array_sort(F.collect_list(F.struct("rank", "doc"))).alias("_d"))
+    texts = texts.select("database", F.array_join(F.transform("_d", lambda x: x["doc"]), "\n\n").alias("_all"))
     ex = examples.groupBy("run_id").agg(F.array_sort(F.collect_list(F.struct("rank", "example_question", "example_sql"))).alias("_e"))
     def of_kind(kind):
         ranked = F.array_sort(F.collect_list(F.when(F.col("training_data_type") == kind, F.struct("rank", "content"))))
@@ -134,8 +139,9 @@ def assemble_prompts(runs: DataFrame, docs: DataFrame, examples: DataFrame, rela
         return F.when(F.length(text) > 0, F.concat(F.lit(f"\n==={title} \n"), F.col(text))).otherwise(F.lit(""))
 
     stored = related.groupBy("run_id").agg(of_kind("ddl"), of_kind("documentation"))
-    r = (runs.select("run_id", "question").join(ctx, "run_id", "left").join(ex, "run_id", "left")
-         .join(stored, "run_id", "left"))
+    r = (asked.select("run_id", "question", "database", "_size").join(ex, "run_id", "left").join(stored, "run_id", "left")
+         .join(cuts, ["database", "_size"], "left").join(texts, "database", "left")
+         .withColumn("_tables", F.substring("_all", F.lit(1), F.col("_cut").cast("int") - 2)))
     sys_text = F.concat(F.lit(system), F.lit("\n===Tables \n"), F.coalesce(F.col("_tables"), F.lit("")),
                         section("Table definitions", "_ddl"), section("Background", "_documentation"),
                         F.lit("\n===How to answer \n"), F.lit(guidelines))
