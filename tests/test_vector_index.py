@@ -5,7 +5,7 @@ import pytest
 
 from compare import data_dir
 from tidemark.plans import vector_index
-from tidemark.plans.vectors import exact_top_k, recall_at_k
+from tidemark.plans.vectors import exact_top_k, recall_at_k, usable_vectors
 from tidemark.sources.tables import read_table
 
 
@@ -36,3 +36,16 @@ def test_an_empty_table_gives_no_neighbours(spark, tmp_path):
     df = spark.createDataFrame([(1, None), (2, [0.0, 0.0])], "vec_id long, embedding array<float>")
     vector_index.build_index(df, str(tmp_path / "i"))
     assert vector_index.search_index(df, str(tmp_path / "i")).count() == 0
+
+
+def test_a_query_is_sent_once_to_a_shelf_of_lists(spark, monkeypatch):
+    rng = np.random.default_rng(3)
+    df = usable_vectors(spark.createDataFrame([(i, rng.normal(size=8).tolist()) for i in range(300)], "vec_id long, embedding array<float>"))
+    monkeypatch.setattr(vector_index, "SCORES", 100)  # a few vectors at a time
+    sent = vector_index._shelved(df, {8: rng.normal(size=(50, 8))}, {8: 40}, {8: 3}).collect()
+    assert len({(r.vec_id, r.shelf) for r in sent}) == len(sent) == 900  # and not 300 * 40
+    lists = {}
+    for r in sent:
+        assert {n % 3 for n in r.lists} == {r.shelf}
+        lists.setdefault(r.vec_id, []).extend(r.lists)
+    assert all(len(x) == len(set(x)) == 40 for x in lists.values())

@@ -5,8 +5,9 @@ square root of as many as there are vectors, so lists grow no faster than their
 number.  A search scores exactly the lists whose centroids are nearest to each query.  How
 many it takes to find nearly all neighbours depends on how clustered the vectors are, so
 the index measures that on some queries when it is built, against all vectors.
-A list with many members or queries is cut into blocks of both, and each pair of blocks
-is one group: tasks stay bounded and no candidate is lost.
+Lists stand together on shelves, and a query is sent once to each shelf that holds one of
+its lists, not once to each list.  A shelf with many members or queries is cut into blocks
+of both, and each pair of blocks is one group: tasks stay bounded and no candidate is lost.
 """
 
 from __future__ import annotations
@@ -25,10 +26,12 @@ from tidemark.sources.tables import read_table
 MOST_LISTS = 16_384  # per vector length: what training can hold in memory; beyond it lists grow instead
 TRAIN_PER_LIST = 16  # vectors per centroid that training looks at
 ROUNDS = 8
-BLOCK = 4096
+BLOCK = 16_384  # members of a shelf, and queries that meet them in one group
+SCORES = 2**22  # that a task holds at once
 PILOTS = 300  # queries, per vector length, that set how many lists a search reads
 PILOT_SHARE = 0.97  # of their true neighbours must lie in those lists
 LISTED = "vec_id long, dim int, embedding array<float>, list int"
+SHELVED = "vec_id long, dim int, embedding array<float>, shelf int, lists array<int>"
 
 
 def _matrix(vectors) -> np.ndarray:
@@ -50,7 +53,7 @@ def train_centroids(sample: np.ndarray, lists: int, seed: int = 5) -> np.ndarray
     rng = np.random.default_rng(seed)
     centroids = sample[rng.choice(len(sample), min(lists, len(sample)), replace=False)]
     for _ in range(ROUNDS):
-        nearest = np.concatenate([(part @ centroids.T).argmax(axis=1) for part in np.array_split(sample, len(sample) // BLOCK + 1)])
+        nearest = np.concatenate([(part @ centroids.T).argmax(axis=1) for part in np.array_split(sample, len(sample) * len(centroids) // SCORES + 1)])
         order = np.argsort(nearest, kind="stable")
         held, first = np.unique(nearest[order], return_index=True)
         sums = np.add.reduceat(sample[order], first)
@@ -59,19 +62,39 @@ def train_centroids(sample: np.ndarray, lists: int, seed: int = 5) -> np.ndarray
     return centroids
 
 
-def _dealt(vectors: DataFrame, centroids: dict[int, tuple[np.ndarray, int]]) -> DataFrame:
-    """Each vector with its nearest lists, one row for each; `centroids` names their number beside the centroids."""
+def _nearest_lists(batches: Iterator[pd.DataFrame], centroids: dict[int, np.ndarray], counts: dict[int, int]) -> Iterator[tuple[int, pd.DataFrame, np.ndarray]]:
+    """Some vectors at a time with their length and, row by row, their `counts` nearest lists."""
+    for batch in batches:
+        for dim, rows in batch.groupby("dim"):
+            known, count = centroids[int(dim)], counts[int(dim)]
+            step = max(1, SCORES // len(known))
+            for start in range(0, len(rows), step):
+                some = rows.iloc[start:start + step]
+                yield int(dim), some, np.argpartition(-(_matrix(some["embedding"]) @ known.T), count - 1, axis=1)[:, :count]
+
+
+def _listed(vectors: DataFrame, centroids: dict[int, np.ndarray]) -> DataFrame:
+    """Each vector with its nearest list."""
     def deal(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for dim, rows in batch.groupby("dim"):
-                known, count = centroids[int(dim)]
-                near = _matrix(rows["embedding"]) @ known.T
-                lists = np.argpartition(-near, count - 1, axis=1)[:, :count]
-                yield rows.loc[rows.index.repeat(count)].assign(list=lists.ravel())
+        for _, some, lists in _nearest_lists(batches, centroids, dict.fromkeys(centroids, 1)):
+            yield some.assign(list=lists[:, 0])
 
     return vectors.select("vec_id", "dim", "embedding").mapInPandas(deal, LISTED)
 
 
+def _shelved(queries: DataFrame, centroids: dict[int, np.ndarray], probes: dict[int, int], shelves: dict[int, int]) -> DataFrame:
+    """Each query once for each shelf that holds some of its nearest lists, with those lists."""
+    def deal(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for dim, some, lists in _nearest_lists(batches, centroids, probes):
+            for shelf in range(shelves[dim]):
+                here = lists % shelves[dim] == shelf
+                sent = here.any(axis=1)
+                if sent.any():
+                    yield some[sent].assign(shelf=shelf, lists=[row[held] for row, held in zip(lists[sent], here[sent])])
+
+    return queries.select("vec_id", "dim", "embedding").mapInPandas(deal, SHELVED)
+
+
 def _drawn(vectors: DataFrame, counts: dict[int, int], wanted: dict[int, int], seed: int) -> dict[int, pd.DataFrame]:
     """About `wanted` vectors of each length, chosen by a hash of their ids."""
     chance = F.coalesce(*[F.when(F.col("dim") == dim, F.lit(wanted[dim] / n)) for dim, n in counts.items()], F.lit(0.0))
@@ -116,7 +139,7 @@ def build_index(emb: DataFrame, path: str, k: int = 10, seed: int = 5) -> None:
     centroids = {dim: train_centroids(_matrix(rows["embedding"]), lists[dim], seed) for dim, rows in sample.items()}
     for dim in counts.keys() - centroids.keys():  # too few vectors for the draw to hit one
         centroids[dim] = np.eye(1, dim)
-    _dealt(vectors, {dim: (m, 1) for dim, m in centroids.items()}).write.parquet(f"{path}/vectors")
+    _listed(vectors, centroids).write.parquet(f"{path}/vectors")
     pilots = _drawn(vectors, counts, dict.fromkeys(counts, PILOTS), seed + 1)
     probes = _probes(spark.read.parquet(f"{path}/vectors"), pilots, centroids, k)
     spark.createDataFrame([(dim, i, c.tolist(), probes.get(dim, len(m))) for dim, m in centroids.items() for i, c in enumerate(m)],
@@ -124,36 +147,55 @@ def build_index(emb: DataFrame, path: str, k: int = 10, seed: int = 5) -> None:
 
 
 def _blocks(rows: DataFrame, name: str) -> tuple[DataFrame, DataFrame]:
-    """Rows with a block number within their list, and the number of blocks of each list."""
-    counts = rows.groupBy("dim", "list").agg(F.ceil(F.count(F.lit(1)) / BLOCK).alias(f"{name}s"))
+    """Rows with a block number within their shelf, and the number of blocks of each shelf."""
+    counts = rows.groupBy("dim", "shelf").agg(F.ceil(F.count(F.lit(1)) / BLOCK).alias(f"{name}s"))
     block = F.pmod(F.xxhash64("vec_id"), F.col(f"{name}s"))
-    return rows.join(counts, ["dim", "list"]).withColumn(name, block).drop(f"{name}s"), counts
+    return rows.join(counts, ["dim", "shelf"]).withColumn(name, block).drop(f"{name}s"), counts
 
 
 def _each(count: str) -> Column:
     return F.explode(F.sequence(F.lit(0).cast("long"), F.col(count) - 1))
 
 
+def _searched(lists: pd.Series, held: np.ndarray) -> np.ndarray:
+    """For each row of `lists`, which of the lists `held` (in order) it names."""
+    row, named = np.repeat(np.arange(len(lists)), lists.map(len)), np.concatenate(lists.to_list())
+    at = np.minimum(np.searchsorted(held, named), len(held) - 1)
+    found = np.zeros((len(lists), len(held)), dtype=bool)
+    found[row[held[at] == named], at[held[at] == named]] = True
+    return found
+
+
 def search_index(queries: DataFrame, path: str, k: int = 10) -> DataFrame:
     """For every usable query vector, the `k` most similar others found in its nearest lists."""
     spark = queries.sparkSession
     stored = spark.read.parquet(f"{path}/centroids").orderBy("dim", "list").toPandas()
-    centroids = {int(dim): (np.vstack(rows["centroid"].to_list()), int(rows["probes"].iloc[0])) for dim, rows in stored.groupby("dim")}
+    centroids = {int(dim): np.vstack(rows["centroid"].to_list()) for dim, rows in stored.groupby("dim")}
+    probes = {int(dim): int(count) for dim, count in stored.groupby("dim")["probes"].first().items()}
+    members = spark.read.parquet(f"{path}/vectors")
+    shelves = {r["dim"]: -(-r["count"] // BLOCK) for r in members.groupBy("dim").count().collect()}
+    shelf = F.coalesce(*[F.when(F.col("dim") == dim, F.col("list") % n) for dim, n in shelves.items()], F.lit(0))
     known = usable_vectors(queries).where(F.col("dim").isin(*centroids))
-    members, member_blocks = _blocks(spark.read.parquet(f"{path}/vectors"), "member")
-    asked, query_blocks = _blocks(_dealt(known, centroids), "query")
-    members = members.join(query_blocks, ["dim", "list"]).withColumn("query", _each("querys")).drop("querys")
-    asked = asked.join(member_blocks, ["dim", "list"]).withColumn("member", _each("members")).drop("members")
+    members, member_blocks = _blocks(members.withColumn("shelf", shelf), "member")
+    asked, query_blocks = _blocks(_shelved(known, centroids, probes, shelves), "query")
+    members = members.join(query_blocks, ["dim", "shelf"]).withColumn("query", _each("querys")).drop("querys")
+    asked = asked.join(member_blocks, ["dim", "shelf"]).withColumn("member", _each("members")).drop("members")
 
     def score(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
-        if left.empty or right.empty:
-            return pd.DataFrame({"vec_id": [], "neighbor_id": [], "score": []})
-        scores = _matrix(left["embedding"]) @ _matrix(right["embedding"]).T
-        asked, ids = left["vec_id"].to_numpy(), right["vec_id"].to_numpy()
-        row, column = _best(asked, ids, scores, k)
-        return pd.DataFrame({"vec_id": asked[row], "neighbor_id": ids[column], "score": scores[row, column]})
-
-    group = ["dim", "list", "member", "query"]
+        found = [pd.DataFrame({"vec_id": [], "neighbor_id": [], "score": []})]
+        if len(left) and len(right):
+            ids, vectors = right["vec_id"].to_numpy(), _matrix(right["embedding"])
+            held, place = np.unique(right["list"], return_inverse=True)
+            step, found = max(1, SCORES // len(right)), []
+            for start in range(0, len(left), step):
+                some = left.iloc[start:start + step]
+                asked = some["vec_id"].to_numpy()
+                scores = np.where(_searched(some["lists"], held)[:, place], _matrix(some["embedding"]) @ vectors.T, -np.inf)
+                row, column = _best(asked, ids, scores, k)
+                found.append(pd.DataFrame({"vec_id": asked[row], "neighbor_id": ids[column], "score": scores[row, column]}))
+        return pd.concat(found)
+
+    group = ["dim", "shelf", "member", "query"]
     found = asked.groupBy(*group).cogroup(members.groupBy(*group)).applyInPandas(score, PAIR_SCHEMA)
     rank = F.row_number().over(Window.partitionBy("vec_id").orderBy(F.desc("score"), "neighbor_id"))
     return found.withColumn("rank", rank).where(F.col("rank") <= k).select("vec_id", "rank", "neighbor_id", "score")
