@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidemark.operators.scan import BUCKET, DEFAULT_BUCKET_ROWS, Prefix, add_buckets, prefix_aggregate
+from tidemark.operators.scan import BUCKET, HELD_BUCKET_ROWS, Prefix, add_buckets, prefix_aggregate
 from tidemark.session import staged
 
 SIDE = "_side"
@@ -50,7 +50,7 @@ def _follow(side: np.ndarray, sides: int, starts: range | list[int]) -> list[tup
 
 
 def join_rounds(df: DataFrame, keys: list[str], order: list[str], tag: str, sides: dict[str, str], value: str,
-                bucket_rows: int = DEFAULT_BUCKET_ROWS) -> DataFrame:
+                bucket_rows: int = HELD_BUCKET_ROWS) -> DataFrame:
     """The rows that complete a round, with `round` (from 1 per key) and each side's latest `value`.
 
     `sides` maps output columns to values of `tag`.  Rows of other tags and rows without

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.timewin import to_micros
 from tidemark.operators.rounds import join_rounds
-from tidemark.operators.scan import DEFAULT_BUCKET_ROWS
+from tidemark.operators.scan import HELD_BUCKET_ROWS
 from tidemark.plans.indicators import anomalies, market_indicators
 from tidemark.plans.trades import ORDER, load_trades, staged_trades
 from tidemark.plans.venues import VENUES
@@ -24,7 +24,7 @@ def triangles(markets: DataFrame) -> DataFrame:
     return found.where("b != m and m != q and b != q").select(*TRIANGLE)
 
 
-def triangle_prices(trades: DataFrame, markets: DataFrame, bucket_rows: int = DEFAULT_BUCKET_ROWS) -> DataFrame:
+def triangle_prices(trades: DataFrame, markets: DataFrame, bucket_rows: int = HELD_BUCKET_ROWS) -> DataFrame:
     """Each triangle's direct price against its price through the third asset.
 
     A row needs a new trade in all three markets since the row before.  A trade is
