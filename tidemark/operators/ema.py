@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidemark.operators.scan import BUCKET, DEFAULT_BUCKET_ROWS, add_buckets
+from tidemark.operators.scan import BUCKET, HELD_BUCKET_ROWS, add_buckets
 from tidemark.session import staged
 
 IDX = "_i"
@@ -57,7 +57,7 @@ def _carry_fn(alphas: dict[str, float]):
 
 
 def ema(df: DataFrame, keys: list[str], order: list[str], value: str, alphas: dict[str, float],
-        bucket_rows: int = DEFAULT_BUCKET_ROWS) -> DataFrame:
+        bucket_rows: int = HELD_BUCKET_ROWS) -> DataFrame:
     """Add one EMA column per entry of `alphas` (name -> smoothing factor a).
 
     `order` must be a total order within a key and start with a timestamp
