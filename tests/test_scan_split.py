@@ -9,6 +9,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from compare import data_dir
+from tidemark.operators import ema as ema_module
+from tidemark.operators import rounds as rounds_module
 from tidemark.operators.candles import with_watermark
 from tidemark.operators.ema import ema
 from tidemark.operators.scan import Prefix, add_buckets, prefix_aggregate, prefix_aggregate_single
@@ -110,3 +112,16 @@ def test_ema_split_matches_sequential(trades):
     for r in got:
         w = want[(r["topic"], r["partition"], r["offset"])]
         assert math.isclose(r["ma"], w, rel_tol=1e-9, abs_tol=1e-9)
+
+
+@pytest.mark.parametrize("module", [ema_module, rounds_module])
+def test_python_holds_a_small_part_of_a_busy_key(spark, monkeypatch, module):
+    cut = []
+    monkeypatch.setattr(module, "add_buckets", lambda *args: cut.append(add_buckets(*args)) or cut[-1])
+    busy = spark.range(400_000).selectExpr("'A' as symbol", "timestamp_millis(id) as at", "id", "double(id % 7) as price", "string(id % 2) as side")
+    if module is ema_module:
+        out = ema(busy, ["symbol"], ["at", "id"], "price", {"e": 0.1})
+    else:
+        out = rounds_module.join_rounds(busy, ["symbol"], ["at", "id"], "side", {"even": "0", "odd": "1"}, "price")
+    assert out.count() == (400_000 if module is ema_module else 200_000)
+    assert cut[0].groupBy("_bucket").count().agg(F.max("count")).first()[0] <= 101_000
