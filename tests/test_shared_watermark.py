@@ -4,6 +4,7 @@ from collections import defaultdict
 from datetime import datetime, timedelta, timezone
 
 from compare import data_dir
+from tidemark.plans import trades as trades_module
 from tidemark.plans.candles import candles_stream_1m
 from tidemark.plans.trades import ORDER, load_trades
 from tidemark.sources.record_log import LOG_SCHEMA, POSITION, dedup_positions, dedup_stream, log_stream
@@ -66,3 +67,10 @@ def test_redelivered_records_pass_a_stream_once(spark, tmp_path):
         query.awaitTermination()
     found = spark.read.parquet(f"{tmp_path}/out").select(*POSITION)
     assert found.count() == found.distinct().count() == dedup_positions(source).count()
+
+
+def test_both_jobs_read_the_log_once(spark, monkeypatch):
+    reads, read = [], trades_module.trades_from_log
+    monkeypatch.setattr(trades_module, "trades_from_log", lambda log: reads.append(log) or read(log))
+    watermark_differences(spark, data_dir("odd"))
+    assert len(reads) == 1

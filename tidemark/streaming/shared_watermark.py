@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.timewin import interval_label
 from tidemark.operators.candles import CANDLE_COLUMNS, ohlcv_exprs
-from tidemark.plans.candles import candles_stream_1m
-from tidemark.plans.trades import ORDER, load_trades
+from tidemark.plans.candles import flag_late, stream_candles
+from tidemark.plans.trades import ORDER, load_trades, staged_trades
 from tidemark.session import scratch_dir, staged
 from tidemark.streaming.replay import replayed
 
@@ -38,23 +38,31 @@ def run_candles(trades: DataFrame, path: str, checkpoint: str) -> None:
      .option("checkpointLocation", checkpoint).trigger(availableNow=True).start().awaitTermination())
 
 
+def replayed_candles(trades: DataFrame) -> DataFrame:
+    """Candles of stored trades, replayed as a stream in order of arrival."""
+    out = scratch_dir(trades.sparkSession, "shared-watermark")
+    run_candles(replayed(trades, "arrival", STEPS), f"{out}/candles", f"{out}/state")
+    return trades.sparkSession.read.parquet(f"{out}/candles")
+
+
 def trades_native_watermark(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Candles of the whole log, replayed as a stream in order of arrival."""
-    out = scratch_dir(spark, "shared-watermark")
-    run_candles(replayed(load_trades(spark, base_dir), "arrival", STEPS), f"{out}/candles", f"{out}/state")
-    return spark.read.parquet(f"{out}/candles")
+    """Candles of the whole log under the shared watermark."""
+    return replayed_candles(load_trades(spark, base_dir))
 
 
 def watermark_differences(spark: SparkSession, base_dir: str) -> DataFrame:
     """Candles that differ between a watermark per symbol and a shared one, with the run time of both jobs.
 
     `difference` is `changed`, `missing` (no such candle under the shared
-    watermark, or its window never closed) or `extra`.
+    watermark, or its window never closed) or `extra`.  Both times include reading the
+    trades from the log, which is done once.
     """
     began = time.monotonic()
-    own = staged(candles_stream_1m(spark, base_dir), "own-watermark")
+    trades = staged_trades(spark, base_dir)
+    read = time.monotonic()
+    own = staged(stream_candles(flag_late(trades)), "own-watermark")
     between = time.monotonic()
-    shared = trades_native_watermark(spark, base_dir)
+    shared = replayed_candles(trades)
     ended = time.monotonic()
     values = CANDLE_COLUMNS[4:]
     a = own.select("symbol", "open_time", F.struct(*values).alias("own"))
@@ -67,4 +75,4 @@ def watermark_differences(spark: SparkSession, base_dir: str) -> DataFrame:
     return (a.join(b, ["symbol", "open_time"], "full").withColumn("difference", kind).where("difference is not null")
             .select("symbol", "open_time", "difference", F.col("own.trade_count").alias("trade_count"),
                     F.col("shared.trade_count").alias("shared_trade_count"),
-                    F.lit(round(between - began, 3)).alias("own_seconds"), F.lit(round(ended - between, 3)).alias("shared_seconds")))
+                    F.lit(round(between - began, 3)).alias("own_seconds"), F.lit(round(read - began + ended - between, 3)).alias("shared_seconds")))
