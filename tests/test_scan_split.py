@@ -5,6 +5,7 @@ Buckets are forced small so that every symbol spans many of them.
 
 import math
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -114,6 +115,29 @@ def test_ema_split_matches_sequential(trades):
         assert math.isclose(r["ma"], w, rel_tol=1e-9, abs_tol=1e-9)
 
 
+def test_ema_reads_one_batch_at_a_time():
+    # Two keys, one of them null; the first bucket reaches over three batches.
+    rows = [("A", 0, float(x)) for x in range(1, 9)] + [("A", 1, 5.0), (None, 1, 7.0), (None, 1, 8.0)]
+    read = []
+
+    def batches():
+        for start in range(0, len(rows), 3):
+            read.append(start)
+            yield pa.RecordBatch.from_pylist([dict(zip(("k", "_bucket", "x"), r)) for r in rows[start:start + 3]])
+
+    got = []
+    for batch in ema_module._local_fn(["k"], "x", {"e": 0.5})(batches()):
+        got += batch.to_pylist()
+        assert len(got) == min(3 * len(read), len(rows))
+    want, state, count = [], {}, {}
+    for k, b, x in rows:
+        state[k, b] = (state.get((k, b), x) + x) / 2
+        count[k, b] = count.get((k, b), -1) + 1
+        want.append((state[k, b], count[k, b]))
+    assert [(r["_loc_e"], r["_i"]) for r in got] == want
+    assert [r["_first"] for r in got] == [1.0] * 8 + [5.0, 7.0, 7.0]
+
+
 @pytest.mark.parametrize("module", [ema_module, rounds_module])
 def test_python_holds_a_small_part_of_a_busy_key(spark, monkeypatch, module):
     cut = []

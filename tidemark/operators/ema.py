@@ -3,8 +3,9 @@
 The recurrence is `e_0 = x_0`, `e_i = a * x_i + (1 - a) * e_(i-1)`.  Each key's
 rows are cut into ordered buckets (`scan.add_buckets`).  Inside a bucket the
 EMA is computed from the bucket's own first value (`l_i`, pandas `ewm` with
-`adjust=False`, on Arrow batches).  The true value differs from it by a term
-that decays geometrically:
+`adjust=False`).  Spark sorts the rows, and Python reads them one Arrow batch
+at a time, so its memory does not depend on the size of a bucket.  The true
+value differs from `l_i` by a term that decays geometrically:
 
     e_i = l_i + (1 - a) ** (i + 1) * (c - x_first)
 
@@ -15,8 +16,12 @@ order per key; the powers only shrink, so nothing overflows.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -28,15 +33,33 @@ IDX = "_i"
 FIRST = "_first"
 
 
-def _local_fn(order: list[str], value: str, alphas: dict[str, float]):
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(order, kind="mergesort").reset_index(drop=True)
-        x = pdf[value].astype("float64")
-        for name, a in alphas.items():
-            pdf[f"_loc_{name}"] = x.ewm(alpha=a, adjust=False).mean().to_numpy()
-        pdf[IDX] = np.arange(len(pdf), dtype="int64")
-        pdf[FIRST] = float(x.iloc[0]) if len(x) else np.nan
-        return pdf
+def _local_fn(keys: list[str], value: str, alphas: dict[str, float]):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bucket, idx, first, ends = None, 0, np.nan, {}
+        for batch in batches:
+            size = batch.num_rows
+            if not size:
+                continue
+            group = [batch.column(k) for k in (*keys, BUCKET)]
+            x = batch.column(value).cast("double").to_numpy(zero_copy_only=False)
+            added = {name: np.empty(size) for name in alphas}
+            i, firsts = np.empty(size, "int64"), np.empty(size)
+            cuts = sorted({0}.union(*(pc.run_end_encode(c).run_ends.to_pylist() for c in group)))
+            for start, end in zip(cuts, cuts[1:]):
+                found = [c[start].as_py() for c in group]
+                if found != bucket:  # else the last batch ended inside this bucket
+                    bucket, idx, first, ends = found, 0, x[start], {}
+                for name, a in alphas.items():
+                    before = ends.get(name, [])
+                    means = pd.Series(np.append(before, x[start:end])).ewm(alpha=a, adjust=False).mean().to_numpy()
+                    added[name][start:end] = means[len(before):]
+                    ends[name] = means[-1:]
+                i[start:end] = np.arange(idx, idx + end - start)
+                firsts[start:end] = first
+                idx += end - start
+            yield pa.RecordBatch.from_arrays(
+                [*batch.columns, *map(pa.array, added.values()), pa.array(i), pa.array(firsts)],
+                [*batch.schema.names, *(f"_loc_{name}" for name in alphas), IDX, FIRST])
 
     return run
 
@@ -61,8 +84,8 @@ def ema(df: DataFrame, keys: list[str], order: list[str], value: str, alphas: di
     """Add one EMA column per entry of `alphas` (name -> smoothing factor a).
 
     `order` must be a total order within a key and start with a timestamp
-    column, which sets the buckets.  The averages within buckets are staged, as
-    both the rows and the carries need them.
+    column, which sets the buckets; `value` must not be null.  The averages
+    within buckets are staged, as both the rows and the carries need them.
     """
     b = add_buckets(df, keys, order[0], bucket_rows)
     local_schema = T.StructType(
@@ -70,7 +93,8 @@ def ema(df: DataFrame, keys: list[str], order: list[str], value: str, alphas: di
         + [T.StructField(f"_loc_{n}", T.DoubleType()) for n in alphas]
         + [T.StructField(IDX, T.LongType()), T.StructField(FIRST, T.DoubleType())]
     )
-    local = staged(b.groupBy(*keys, BUCKET).applyInPandas(_local_fn(order, value, alphas), local_schema), "ema")
+    ordered = b.repartition(*keys, BUCKET).sortWithinPartitions(*keys, BUCKET, *order)
+    local = staged(ordered.mapInArrow(_local_fn(keys, value, alphas), local_schema), "ema")
 
     summary = local.groupBy(*keys, BUCKET).agg(
         F.count(F.lit(1)).alias("_n"),
