@@ -12,6 +12,7 @@ import pytest
 from compare import data_dir
 from tidemark.plans import corpus, crawl, reports, venues
 from tidemark.plans.trades import load_trades
+from tidemark.session import staged
 from tidemark.sources.tables import read_table
 
 T0 = datetime(2026, 1, 26, tzinfo=timezone.utc)
@@ -62,6 +63,23 @@ def test_every_waiting_trade_gets_its_answer(trades, arrivals, bucket_rows):
     assert len(found) == len(expected) and set(found) == expected
 
 
+def test_answers_with_odd_rows_need_one_staged_table(spark, monkeypatch):
+    # Made-up trades: other venues and trades without a symbol take no part, a price may be missing.
+    north, south = venues.VENUES.values()
+    told = [("A", north, 1.0), ("A", north, None), ("A", "elsewhere", 9.0), (None, north, 5.0), ("A", south, None), (None, south, 6.0),
+            ("A", south, 4.0), ("A", north, 5.0), ("A", south, 6.0), ("A", north, 7.0), ("B", south, 8.0)]
+    trades = spark.createDataFrame([(topic, 0, i, at(i), symbol, price) for i, (symbol, topic, price) in enumerate(told)],
+                                   "topic string, partition int, offset long, arrival timestamp, symbol string, price double")
+    tables = []
+    monkeypatch.setattr(venues, "staged", lambda df, name: tables.append(staged(df, name)) or tables[-1])
+    for bucket_rows in (1, 3, 1_000_000):
+        found = venues.responses(trades, bucket_rows)
+        assert {(r.offset, r.price, r.answer_offset, r.answer_price) for r in found.collect()} == {
+            (0, 1.0, 4, None), (1, None, 4, None), (6, 4.0, 7, 5.0), (8, 6.0, 9, 7.0)}
+        assert venues.responses(trades.limit(0), bucket_rows).count() == 0
+    assert len(tables) == 6
+
+
 def test_silences(spark, trades, arrivals):
     log = read_table(spark, data_dir("sf0.001"), "trade_log")
     end, limit = log.agg({"timestamp": "max"}).first()[0], timedelta(minutes=5)

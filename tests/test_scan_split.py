@@ -35,11 +35,12 @@ def test_prefix_kinds_match_single_window(trades):
         Prefix("sm", "sum", F.col("quantity")),
         Prefix("ct", "count", F.col("trade_id")),
         Prefix("ls", "last", F.col("trade_id")),
+        Prefix("nx", "next", F.when(F.col("quantity") > 1, F.struct("offset", "price"))),
     ]
     for inclusive in (False, True):
         split = prefix_aggregate(add_buckets(trades, ["symbol"], "arrival", 13), ["symbol"], ORDER, prefixes, inclusive)
         plain = prefix_aggregate_single(trades, ["symbol"], ORDER, prefixes, inclusive)
-        cols = ["topic", "partition", "offset", "mx", "mn", "ct", "ls"]
+        cols = ["topic", "partition", "offset", "mx", "mn", "ct", "ls", "nx"]
         assert _rows(split, cols) == _rows(plain, cols)
         a = {r[:3]: r[3] for r in _rows(split, ["topic", "partition", "offset", "sm"])}
         b = {r[:3]: r[3] for r in _rows(plain, ["topic", "partition", "offset", "sm"])}

venue_response_pairs: match waiting trades to their answers in two passes

Symptom: venue_response_pairs read the trades of the log about twelve times over and wrote four tables on the way, each with all trades.
Evidence: On 0.06 GB it read 21.4 million rows for 1.8 million trades, shuffled 580 MB and took 1572 task seconds a GB; four scans followed each other, and a join by counted answers put both halves of the trades together again.
Fix: A trade waits if its venue was the last to trade twice in a row, and its answer is the next change of venue. Both come from one scan after the one that finds changes of venue, so two scans, three stored tables and the join are gone. Scans can now also look up the next value after a row.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1048 -> 874 s, shuffle 6.76 -> 3.45 GB, spill 0.00 -> 0.00 GB, read 3.33 -> 1.88 GB, longest task 29 -> 32 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 5263 -> 3578 s, shuffle 36.83 -> 20.38 GB, spill 1.18 -> 1.50 GB, read 19.75 -> 11.39 GB, longest task 52 -> 45 s, peak JVM execution memory of a task 872 -> 1208 MB; with hot keys, at 1 GB of input CPU 1137 -> 806 s, shuffle 6.76 -> 4.03 GB, spill 0.00 -> 0.00 GB, read 3.33 -> 1.88 GB, longest task 33 -> 27 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -14,6 +14,8 @@ aggregate is then the combination of
   from one summary row per bucket (a small table, joined back).
 
 Supported aggregates are associative: max, min, sum, count and last non-null.
+The next non-null value after a row is found in the same pass, with a carry
+from the later buckets.
 """
 
 from __future__ import annotations
@@ -67,7 +69,8 @@ class Prefix:
     """One prefix aggregate: `kind` of `col` over earlier rows, named `name`.
 
     kind is one of 'max', 'min', 'sum', 'count' (non-null values) or 'last'
-    (the last non-null value in scan order).
+    (the last non-null value in scan order).  'next' looks the other way: the
+    first non-null value after the row, which never counts itself.
     """
 
     name: str
@@ -75,6 +78,10 @@ class Prefix:
     col: Column
 
 
+def _next_value(name: str, keys: list[str], order: list[str]) -> Column:
+    return F.expr(f"lead(`{name}`) ignore nulls").over(Window.partitionBy(*keys).orderBy(*order))
+
+
 def _local(p: Prefix, w) -> Column:
     if p.kind == "max":
         return F.max(p.col).over(w)
@@ -100,6 +107,8 @@ def _summary(p: Prefix, order: list[str]) -> Column:
         return F.count(p.col)
     if p.kind == "last":
         return F.max_by(p.col, F.when(p.col.isNotNull(), F.struct(*[F.col(c) for c in order])))
+    if p.kind == "next":
+        return F.min_by(p.col, F.when(p.col.isNotNull(), F.struct(*[F.col(c) for c in order])))
     raise ValueError(p.kind)
 
 
@@ -127,7 +136,7 @@ def _combine(p: Prefix, carry: Column, local: Column) -> Column:
         )
     if p.kind == "count":
         return F.coalesce(carry, F.lit(0)) + F.coalesce(local, F.lit(0))
-    if p.kind == "last":
+    if p.kind in ("last", "next"):
         return F.coalesce(local, carry)
     raise ValueError(p.kind)
 
@@ -149,12 +158,15 @@ def prefix_aggregate(
     end = Window.currentRow if inclusive else -1
     local_w = Window.partitionBy(*keys, bucket).orderBy(*order).rowsBetween(Window.unboundedPreceding, end)
     local_names = {p.name: f"_loc_{p.name}" for p in prefixes}
-    local = df.withColumns({local_names[p.name]: _local(p, local_w) for p in prefixes})
+    local = df.withColumns({local_names[p.name]: p.col for p in prefixes if p.kind == "next"}).withColumns({
+        n: _next_value(n, [*keys, bucket], order) if p.kind == "next" else _local(p, local_w)
+        for p in prefixes for n in [local_names[p.name]]})
 
     summary = df.groupBy(*keys, bucket).agg(*[_summary(p, order).alias(p.name) for p in prefixes])
     carry_w = Window.partitionBy(*keys).orderBy(bucket).rowsBetween(Window.unboundedPreceding, -1)
     carry = summary.select(
-        *keys, bucket, *[_carry(p, carry_w).alias(f"_car_{p.name}") for p in prefixes]
+        *keys, bucket, *[(_next_value(p.name, keys, [bucket]) if p.kind == "next" else _carry(p, carry_w)).alias(f"_car_{p.name}")
+                         for p in prefixes]
     )
     cond = [local[k].eqNullSafe(carry[k]) for k in keys] + [local[bucket] == carry[bucket]]
     joined = local.join(carry, cond, "left")
@@ -170,4 +182,5 @@ def prefix_aggregate_single(
     """The same result with one window per key: the plain form, used as a check."""
     end = Window.currentRow if inclusive else -1
     w = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, end)
-    return df.withColumns({p.name: _local(p, w) for p in prefixes})
+    return df.withColumns({p.name: p.col for p in prefixes if p.kind == "next"}).withColumns({
+        p.name: _next_value(p.name, keys, order) if p.kind == "next" else _local(p, w) for p in prefixes})

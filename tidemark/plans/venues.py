@@ -62,28 +62,24 @@ def responses(trades: DataFrame, bucket_rows: int = DEFAULT_BUCKET_ROWS) -> Data
     """Each trade with the other venue's trade that answers it.
 
     Trades of one venue wait until the other venue trades; that trade answers
-    them all and does not wait itself.  So after a trade that follows one of
-    its own venue something waits, and each change of venue since then has
-    either answered what waited or begun to wait, in turn.  Whether a trade
-    answers thus follows from counts over earlier trades, taken in buckets.
+    them all and does not wait itself.  So the answer of a waiting trade is the
+    next change of venue.  A venue that trades twice in a row has a trade waiting,
+    and while the venues take turns from there, each trade of the other venue
+    answers.  So a trade waits if its venue is the one that last traded twice in a
+    row, or that traded first if none has yet.
     """
-    def scan(df: DataFrame, name: str, kind: str, col, inclusive: bool = False) -> DataFrame:
-        return staged(prefix_aggregate(df, ["symbol"], ORDER, [Prefix(name, kind, col)], inclusive), "venue-turns")
-
-    both = trades.where(F.col("topic").isin(*VENUES.values())).select(*ORDER, "symbol", "price")
-    t = scan(add_buckets(both, ["symbol"], ORDER[0], bucket_rows), "_before", "last", F.col("topic"))
-    t = t.withColumn("_turn", (~F.col("_before").eqNullSafe(F.col("topic"))).cast("long"))
-    t = scan(t, "_turns", "sum", F.col("_turn")).withColumn("_turns", F.coalesce("_turns", F.lit(0)))
-    t = scan(t, "_at_repeat", "last", F.when(F.col("_turn") == 0, F.col("_turns")))
-    waits = F.coalesce((F.col("_turns") - F.col("_at_repeat")) % 2 == 0, F.col("_turns") % 2 == 1)
-    t = t.withColumn("_answers", (waits & (F.col("_turn") == 1)).cast("long"))
-    t = scan(t, "_round", "sum", F.col("_answers"), inclusive=True)
-    answers = t.where("_answers = 1").select(
-        "symbol", (F.col("_round") - 1).alias("_round"), F.col("partition").alias("answer_partition"),
-        F.col("offset").alias("answer_offset"), F.col("price").alias("answer_price"), F.col("arrival").alias("_answered"))
-    return t.where("_answers = 0").join(answers, ["symbol", "_round"]).select(
-        "topic", "partition", "offset", "symbol", "price", "answer_partition", "answer_offset", "answer_price",
-        (F.unix_micros("_answered") - F.unix_micros("arrival")).alias("wait_us"))
+    both = trades.where(F.col("topic").isin(*VENUES.values()) & F.col("symbol").isNotNull()).select(*ORDER, "symbol", "price")
+    buckets = add_buckets(both, ["symbol"], ORDER[0], bucket_rows)
+    t = staged(prefix_aggregate(buckets, ["symbol"], ORDER, [Prefix("_before", "last", F.col("topic"))]), "venue-turns")
+    turn = F.col("_before") != F.col("topic")
+    t = prefix_aggregate(t, ["symbol"], ORDER, [
+        Prefix("_waits", "last", F.when(~F.coalesce(turn, F.lit(False)), F.col("topic"))),
+        Prefix("_answer", "next", F.when(turn, F.struct("partition", "offset", "price", "arrival"))),
+    ], inclusive=True)
+    return t.where((F.col("_waits") == F.col("topic")) & F.col("_answer").isNotNull()).select(
+        "topic", "partition", "offset", "symbol", "price", F.col("_answer.partition").alias("answer_partition"),
+        F.col("_answer.offset").alias("answer_offset"), F.col("_answer.price").alias("answer_price"),
+        (F.unix_micros("_answer.arrival") - F.unix_micros("arrival")).alias("wait_us"))
 
 
 def venue_response_pairs(spark: SparkSession, base_dir: str) -> DataFrame:
