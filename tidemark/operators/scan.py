candles_heartbeat: keep the trades in the scans that find their watermark

Symptom: candles_heartbeat read the trades of the log about thirteen times over and shuffled them again to join each trade to its own flag.
Evidence: On 0.06 GB it read 23.2 million rows for 1.8 million trades, shuffled 673 MB and took 1637 task seconds a GB. The first trade of each symbol was looked up again in every branch, and all rows were shuffled to meet a list of some hundred bucket starts.
Fix: The scans carry price and quantity, so no join brings them back, and they find the tick known at a symbol's first trade. Ticks that matter to single symbols come from the ticks alone and are stored once. Bucket starts can be stored before they are joined, so the planner sees their size and leaves the trades in place while the list is small.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 973 -> 912 s, shuffle 5.26 -> 2.67 GB, spill 0.00 -> 0.00 GB, read 3.96 -> 2.57 GB, longest task 29 -> 32 s, peak JVM execution memory of a task 470 -> 570 MB; at 6 GB of input CPU 4407 -> 3652 s, shuffle 33.03 -> 18.96 GB, spill 1.77 -> 0.00 GB, read 23.29 -> 15.31 GB, longest task 38 -> 40 s, peak JVM execution memory of a task 738 -> 604 MB; with hot keys, at 1 GB of input CPU 999 -> 856 s, shuffle 5.26 -> 3.42 GB, spill 0.00 -> 0.00 GB, read 3.96 -> 2.57 GB, longest task 28 -> 29 s, peak JVM execution memory of a task 470 -> 302 MB.

@@ -25,6 +25,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidemark.session import staged
+
 BUCKET = "_bucket"
 
 # Default number of rows one bucket aims at; a task sorts at most a few such
@@ -36,7 +38,8 @@ DEFAULT_BUCKET_ROWS = 1_000_000
 HELD_BUCKET_ROWS = 100_000
 
 
-def add_buckets(df: DataFrame, keys: list[str], time_col: str, target_rows: int = DEFAULT_BUCKET_ROWS) -> DataFrame:
+def add_buckets(df: DataFrame, keys: list[str], time_col: str, target_rows: int = DEFAULT_BUCKET_ROWS,
+                store_starts: bool = False) -> DataFrame:
     """Add `_bucket`: a per-key stretch of `time_col` holding about `target_rows` rows.
 
     Rows are counted per key and second, and a new bucket begins where the
@@ -46,7 +49,10 @@ def add_buckets(df: DataFrame, keys: list[str], time_col: str, target_rows: int
     monotone in any order that starts with `time_col`.
 
     Rows find their bucket in a list of the bucket starts of their key and
-    hour; most lists have one entry.
+    hour; most lists have one entry.  With `store_starts` these lists are written
+    at once.  The planner then knows their size: while they are few, `df` is not
+    shuffled to meet them, and plans that read the result several times count
+    the rows only once.
     """
     second = F.floor(F.unix_micros(F.col(time_col)) / 1_000_000)
     hour = F.floor(second / 3600)
@@ -57,6 +63,8 @@ def add_buckets(df: DataFrame, keys: list[str], time_col: str, target_rows: int
         .groupBy(*keys, "_h", "_b").agg(F.min("_s").alias("_s"))
         .groupBy(*keys, "_h").agg(F.array_sort(F.collect_list(F.struct("_s", "_b"))).alias("_starts"))
     )
+    if store_starts:
+        starts = staged(starts, "bucket-starts")
     timed = df.withColumns({"_sec": second, "_hour": hour})
     cond = [timed[k].eqNullSafe(starts[k]) for k in keys] + [timed["_hour"].eqNullSafe(starts["_h"])]
     begun = F.filter(starts["_starts"], lambda x: x["_s"] <= timed["_sec"])

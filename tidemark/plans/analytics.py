@@ -167,28 +167,32 @@ def heartbeat_flags(trades: DataFrame, ticks: DataFrame, delay=DELAY,
     come since; those few are found by the maximum they share with that first
     trade and merged into the symbol's own sequence.
     """
-    order = ["_time", "_kind", "offset", "topic", "partition"]
+    # Ticks have no symbol, so they come first at equal times.
+    order = ["_time", "symbol", "offset", "topic", "partition"]
     nothing = [F.lit(None).cast(t).alias(c) for c, t in (("topic", "string"), ("partition", "int"), ("symbol", "string"))]
-    rows = trades.select(F.col("arrival").alias("_time"), F.lit(1).alias("_kind"), "offset", "topic", "partition", "symbol",
-                         F.col("ts").alias("_v"))
-    beats = ticks.select(F.col("sent_at").alias("_time"), F.lit(0).alias("_kind"), F.col("tick_id").alias("offset"), *nothing,
-                         F.col("tick_time").alias("_v"))
-    everything = add_buckets(rows.union(beats).withColumn("_all", F.lit(1)), ["_all"], "_time", bucket_rows)
-    largest = Prefix("_tick", "max", F.when(F.col("_kind") == 0, F.col("_v")))
-    timed = staged(prefix_aggregate(everything, ["_all"], order, [largest]).drop("_all", BUCKET), "ticks-so-far")
-
-    traded = timed.where("_kind = 1")
+    rows = trades.where(F.col("symbol").isNotNull()).withColumnsRenamed({"arrival": "_time", "ts": "_v"})
+    beats = ticks.select(F.col("sent_at").alias("_time"), F.col("tick_id").alias("offset"), *nothing, F.col("tick_time").alias("_v"))
+    largest = Prefix("_tick", "max", F.when(F.col("symbol").isNull(), F.col("_v")))
+
+    def with_largest_tick(df: DataFrame, inclusive: bool = False) -> DataFrame:
+        return prefix_aggregate(add_buckets(df, [], "_time", bucket_rows, store_starts=True), [], order, [largest], inclusive).drop(BUCKET)
+
+    traded = with_largest_tick(rows.unionByName(beats, allowMissingColumns=True)).where(F.col("symbol").isNotNull())
+    traded = staged(traded, "ticks-so-far").withColumn("_kind", F.lit(1))
     at_first = F.min_by(F.struct("_time", "_tick"), F.struct(*order))
     first = traded.groupBy("symbol").agg(at_first.alias("_f")).select("symbol", F.col("_f._time").alias("_since"), F.col("_f._tick").alias("_known"))
-    smaller = (timed.where("_kind = 0").drop("symbol").withColumn("_tick", F.greatest("_tick", "_v"))
-               .join(first, (F.col("_tick") == F.col("_known")) & (F.col("_time") > F.col("_since"))).select(*traded.columns))
-    own = prefix_aggregate(add_buckets(traded.union(smaller), ["symbol"], "_time", bucket_rows), ["symbol"], order,
-                           [Prefix("_max", "max", F.col("_v"))])
-    grown = F.when(F.col("_known").isNull() | (F.col("_tick") > F.col("_known")), F.col("_tick"))
+    smaller = (with_largest_tick(beats, inclusive=True).drop("symbol").withColumn("_kind", F.lit(0))
+               .join(first, (F.col("_tick") == F.col("_known")) & (F.col("_time") > F.col("_since"))).drop("_since", "_known"))
+    merged = add_buckets(traded.unionByName(staged(smaller, "smaller-ticks"), allowMissingColumns=True), ["symbol"], "_time", bucket_rows,
+                         store_starts=True)
+    # The largest tick never falls, so the smallest one seen at a symbol's earlier trades is that of its first.
+    own = prefix_aggregate(merged, ["symbol"], ["_time", "_kind", "offset", "topic", "partition"],
+                           [Prefix("_max", "max", F.col("_v")), Prefix("_first", "min", F.struct("_tick"))])
+    known = F.col("_first._tick")
+    grown = F.when(F.col("_first").isNotNull() & (known.isNull() | (F.col("_tick") > known)), F.col("_tick"))
     wm = F.timestamp_micros(F.unix_micros(F.greatest("_max", grown)) - F.lit(to_micros(delay)))
-    flags = own.where("_kind = 1").join(first, "symbol").select(
-        "symbol", "topic", "partition", "offset", wm.alias("watermark"), F.coalesce(F.col("_v") < wm, F.lit(False)).alias("is_late"))
-    return trades.join(flags, ["symbol", "topic", "partition", "offset"])
+    flags = own.where("_kind = 1").withColumn("watermark", wm).withColumnsRenamed({"_time": "arrival", "_v": "ts"})
+    return flags.select(*trades.columns, "watermark", F.coalesce(F.col("ts") < F.col("watermark"), F.lit(False)).alias("is_late"))
 
 
 # Jobs over a table folder -------------------------------------------------
@@ -218,5 +222,6 @@ def event_clock_late(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def candles_heartbeat(spark: SparkSession, base_dir: str) -> DataFrame:
-    flagged = heartbeat_flags(staged_trades(spark, base_dir), read_table(spark, base_dir, "clock_ticks"))
+    trades = staged_trades(spark, base_dir).drop("trade_id")
+    flagged = heartbeat_flags(trades, read_table(spark, base_dir, "clock_ticks"))
     return candles(flagged.where(~F.col("is_late")), SIZE, ORDER)
