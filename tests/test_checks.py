@@ -63,6 +63,21 @@ def test_rounds_ignore_other_sides_and_missing_values(spark):
     assert found(df.limit(0)) == []
 
 
+def test_rounds_read_their_rows_once(spark):
+    start = datetime(2026, 1, 26, tzinfo=timezone.utc)
+    read = spark.sparkContext.accumulator(0)
+
+    def made(i):
+        read.add(1)
+        return None if i % 2 else "k", start + timedelta(seconds=i), "ab"[i // 2 % 2], i
+
+    df = spark.createDataFrame(spark.sparkContext.range(40).map(made), "key string, at timestamp, side string, v long")
+    done = join_rounds(df, ["key"], ["at"], "side", {"one": "a", "two": "b"}, "v", 3).collect()
+    assert sorted((r.key or "", r["round"], r.one, r.two) for r in done) == sorted(
+        (key, n + 1, 4 * n + odd, 4 * n + 2 + odd) for n in range(10) for odd, key in enumerate(["k", ""]))
+    assert read.value == 40
+
+
 def test_flagged_trades_are_compared_with_the_other_venue(trades):
     judged = indicators.anomalies(trades, keep=["arrival"]).persist()
     every, want = trades.collect(), []

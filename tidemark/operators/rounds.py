triangle_gaps: stop shuffling all trades to meet small tables

Symptom: triangle_gaps shuffled several times more than it read, because each trade copied to a triangle was moved seven times.
Evidence: On 0.06 GB it wrote 377 MB of shuffle data, read 498 MB and took 1043 task seconds a GB. Four of the seven moves only brought the rows to tables with one row a bucket or less, whose size the planner could not know.
Fix: The join in rounds stores its rows once, and the small tables of bucket starts, carries and beginnings too, so the planner broadcasts them only while they are below its limit. The first Python step gets only the columns it needs.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 943 -> 846 s, shuffle 3.96 -> 2.07 GB, spill 0.00 -> 0.00 GB, read 1.04 -> 1.30 GB, longest task 29 -> 31 s, peak JVM execution memory of a task 1242 -> 1242 MB; at 6 GB of input CPU 4130 -> 3267 s, shuffle 23.36 -> 12.16 GB, spill 1.17 -> 0.14 GB, read 6.11 -> 7.73 GB, longest task 94 -> 46 s, peak JVM execution memory of a task 3557 -> 3087 MB; with hot keys, at 1 GB of input CPU 1029 -> 903 s, shuffle 3.96 -> 2.07 GB, spill 0.00 -> 0.00 GB, read 1.04 -> 1.30 GB, longest task 36 -> 37 s, peak JVM execution memory of a task 1242 -> 1242 MB.

@@ -6,6 +6,9 @@ window function cannot express.  But what a stretch of rows does to the join dep
 on the sides that had a row before it.  So each bucket of a key is followed once from
 every such set of sides; those few outcomes are chained per key; and then each
 bucket knows how it begins and can give its rows.  No task holds more than a bucket.
+
+The rows are read several times, so they are stored first.  What is known of each bucket
+is stored too: the planner then sees how small it is, and leaves the rows where they are.
 """
 
 from __future__ import annotations
@@ -59,9 +62,10 @@ def join_rounds(df: DataFrame, keys: list[str], order: list[str], tag: str, side
     if not 1 <= len(sides) <= MOST_SIDES:
         raise ValueError(f"a join in rounds takes 1 to {MOST_SIDES} sides")
     number = F.coalesce(*[F.when(F.col(tag) == t, F.lit(i)) for i, t in enumerate(sides.values())])
-    rows = df.withColumn(SIDE, number).where(F.col(SIDE).isNotNull() & F.col(value).isNotNull())
+    rows = staged(df.withColumn(SIDE, number).where(F.col(SIDE).isNotNull() & F.col(value).isNotNull()), "round-sides")
     latest = [Prefix(name, "last", F.when(F.col(SIDE) == i, F.col(value))) for i, name in enumerate(sides)]
-    rows = staged(prefix_aggregate(add_buckets(rows, keys, order[0], bucket_rows), keys, order, latest, inclusive=True), "rounds")
+    buckets = add_buckets(rows, keys, order[0], bucket_rows, True)
+    rows = staged(prefix_aggregate(buckets, keys, order, latest, inclusive=True, store_carry=True), "rounds")
     starts = range(2 ** len(sides) - 1)
 
     def outcomes(pdf: pd.DataFrame) -> pd.DataFrame:
@@ -82,8 +86,9 @@ def join_rounds(df: DataFrame, keys: list[str], order: list[str], tag: str, side
 
     bucket = T.StructType([rows.schema[c] for c in (*keys, BUCKET)])
     fields = lambda schema, names, kind: T.StructType([*schema.fields, *(T.StructField(n, kind) for n in names)])
-    per_bucket = rows.groupBy(*keys, BUCKET).applyInPandas(outcomes, fields(bucket, ["_ended", "_left"], T.ArrayType(T.LongType())))
-    begins = per_bucket.groupBy(*keys).applyInPandas(chain, fields(bucket, ["_seen", "_before"], T.LongType()))
+    sides_only = rows.select(*dict.fromkeys([*keys, BUCKET, *order, SIDE]))
+    per_bucket = sides_only.groupBy(*keys, BUCKET).applyInPandas(outcomes, fields(bucket, ["_ended", "_left"], T.ArrayType(T.LongType())))
+    begins = staged(per_bucket.groupBy(*keys).applyInPandas(chain, fields(bucket, ["_seen", "_before"], T.LongType())), "round-begins")
     same = [rows[c].eqNullSafe(begins[c]) for c in (*keys, BUCKET)]
     begun = rows.join(begins, same).select(rows["*"], begins["_seen"], begins["_before"])
     return begun.groupBy(*keys, BUCKET).applyInPandas(complete, fields(rows.schema, ["round"], T.LongType())).drop(SIDE, BUCKET)

@@ -156,12 +156,15 @@ def prefix_aggregate(
     prefixes: list[Prefix],
     inclusive: bool = False,
     bucket: str = BUCKET,
+    store_carry: bool = False,
 ) -> DataFrame:
     """Add one column per `Prefix`: its aggregate over the earlier rows of the key.
 
     `df` must carry `bucket` (see `add_buckets`), monotone in `order`, which
     must be a total order within a key.  With `inclusive` the current row
-    counts too.
+    counts too.  With `store_carry` the carries, one row a bucket, are written
+    at once, so that the planner knows their size: while they are few, the rows
+    are not shuffled again to meet them.
     """
     end = Window.currentRow if inclusive else -1
     local_w = Window.partitionBy(*keys, bucket).orderBy(*order).rowsBetween(Window.unboundedPreceding, end)
@@ -176,6 +179,8 @@ def prefix_aggregate(
         *keys, bucket, *[(_next_value(p.name, keys, [bucket]) if p.kind == "next" else _carry(p, carry_w)).alias(f"_car_{p.name}")
                          for p in prefixes]
     )
+    if store_carry:
+        carry = staged(carry, "bucket-carries")
     cond = [local[k].eqNullSafe(carry[k]) for k in keys] + [local[bucket] == carry[bucket]]
     joined = local.join(carry, cond, "left")
     out_cols = [local[c] for c in df.columns] + [

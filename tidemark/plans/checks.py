@@ -33,7 +33,7 @@ def triangle_prices(trades: DataFrame, markets: DataFrame, bucket_rows: int = HE
     sides = [s.removesuffix("_symbol") for s in TRIANGLE]
     roles = F.explode(F.array(*[F.struct(F.col(f"{s}_symbol").alias("symbol"), F.lit(s).alias("role")) for s in sides]))
     members = triangles(markets).select(*TRIANGLE, roles.alias("_r")).select(*TRIANGLE, "_r.symbol", "_r.role")
-    priced = trades.select("symbol", "price", *ORDER).join(members, "symbol")
+    priced = trades.select("symbol", "price", *ORDER).join(members, "symbol").drop("symbol")
     done = join_rounds(priced, TRIANGLE, ORDER, "role", {f"{s}_price": s for s in sides}, "price", bucket_rows)
     through = F.col("leg_price") * F.col("cross_price")
     return done.select(*TRIANGLE, "round", F.col("arrival").alias("completed_at"), *[f"{s}_price" for s in sides],
